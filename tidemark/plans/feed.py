@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import vintages as V
 from tidemark.sources.catalog import Catalog
 from tidemark.sources.tables import Tables
+from tidemark.plans.sql_common import CURRENT_CTE, is_numeric, num, usable
 
 DEFAULT_AS_OF = "2026-06-30"
 
@@ -68,3 +69,76 @@ def frequency_check(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cat = Catalog(t.indicator_catalog)
     return V.frequency_check(current_table(spark, root), cat.broadcast())
+
+
+# -- reference SQL (DuckDB, tables as views) ---------------------------------
+
+
+OBSERVATIONS_UPSERT_SQL = f"""WITH {CURRENT_CTE}
+SELECT panel_id, series_id, obs_date, value, realtime_start, loaded_at, vintages FROM current_t"""
+
+CATALOG_JOIN_SQL = f"""WITH {CURRENT_CTE}
+SELECT c.panel_id, c.series_id, c.obs_date, c.value, k.alias, k.frequency, k.position
+FROM current_t c JOIN indicator_catalog k ON c.series_id = k.series_id"""
+
+LOOKBACK_DAYS_SQL = f"""WITH {CURRENT_CTE}
+SELECT panel_id, series_id, obs_date, value FROM current_t
+WHERE obs_date BETWEEN DATE '2026-06-30' - 3653 AND DATE '2026-06-30'"""
+
+LOOKBACK_YEARS_SQL = f"""WITH {CURRENT_CTE}
+SELECT panel_id, series_id, obs_date, value FROM current_t
+WHERE obs_date BETWEEN CAST(DATE '2026-06-30' - INTERVAL 12 MONTH AS DATE) AND DATE '2026-06-30'"""
+
+REVISION_SUMMARY_SQL = f"""WITH v AS (
+  SELECT panel_id, series_id, obs_date, realtime_start,
+         arg_max(value, (loaded_at, coalesce(value, ''))) AS value
+  FROM (SELECT DISTINCT * FROM observations WHERE obs_date IS NOT NULL)
+  GROUP BY panel_id, series_id, obs_date, realtime_start),
+k AS (
+  SELECT panel_id, series_id, obs_date,
+         trim(arg_min(value, realtime_start)) AS first_value, trim(arg_max(value, realtime_start)) AS latest_value,
+         CAST(count(*) AS INTEGER) AS vintages,
+         CAST(max(realtime_start) - min(realtime_start) AS INTEGER) AS days_to_final
+  FROM v GROUP BY panel_id, series_id, obs_date HAVING count(*) >= 2)
+SELECT panel_id, series_id, obs_date, first_value, latest_value, vintages,
+       {usable('latest_value')} - {usable('first_value')} AS change, days_to_final FROM k"""
+
+PUBLICATION_LAG_SQL = """WITH f AS (
+  SELECT series_id, CAST(CAST(timezone('UTC', arg_min(loaded_at, (realtime_start, loaded_at))) AS DATE) - obs_date AS INTEGER) AS lag
+  FROM observations WHERE obs_date IS NOT NULL GROUP BY panel_id, series_id, obs_date)
+SELECT series_id, count(*) AS keys, CAST(quantile_disc(lag, 0.5) AS INTEGER) AS median_lag,
+       max(lag) AS max_lag, count(*) FILTER (WHERE lag > 30) AS late
+FROM f GROUP BY series_id"""
+
+SERIES_QUALITY_REPORT_SQL = f"""WITH {CURRENT_CTE},
+c AS (SELECT *, {usable('value')} IS NOT NULL AS ok,
+             ({is_numeric('value')} AND isnan({num('value')})) AS is_nan,
+             (value IS NULL OR trim(value) = '' OR trim(value) = '.') AS miss FROM current_t)
+SELECT panel_id, series_id, count(*) AS rows, count(*) FILTER (WHERE ok) AS numeric,
+       count(*) FILTER (WHERE is_nan) AS nan, count(*) FILTER (WHERE miss) AS missing,
+       count(*) - count(*) FILTER (WHERE ok) - count(*) FILTER (WHERE is_nan) - count(*) FILTER (WHERE miss) AS other,
+       min(obs_date) FILTER (WHERE ok) AS first_date, max(obs_date) FILTER (WHERE ok) AS last_date
+FROM c GROUP BY panel_id, series_id"""
+
+CATALOG_COVERAGE_SQL = f"""WITH {CURRENT_CTE},
+present AS (SELECT DISTINCT panel_id, series_id FROM current_t WHERE {usable('value')} IS NOT NULL),
+grid AS (
+  SELECT p.panel_id, k.series_id, k.in_index, k.in_snapshot, pr.series_id IS NOT NULL AS present
+  FROM panels p CROSS JOIN (SELECT * FROM indicator_catalog WHERE origin = 'feed') k
+  LEFT JOIN present pr ON pr.panel_id = p.panel_id AND pr.series_id = k.series_id)
+SELECT panel_id, series_id, present,
+       bool_and(present OR NOT in_index) OVER (PARTITION BY panel_id) AS index_ready,
+       bool_and(present OR NOT in_snapshot) OVER (PARTITION BY panel_id) AS snapshot_ready
+FROM grid"""
+
+FREQUENCY_CHECK_SQL = f"""WITH {CURRENT_CTE},
+r AS (SELECT c.panel_id, c.series_id, c.obs_date, k.frequency, k.week_end
+      FROM current_t c JOIN indicator_catalog k ON c.series_id = k.series_id
+      WHERE {usable('c.value')} IS NOT NULL),
+g AS (SELECT *, obs_date - lag(obs_date) OVER (PARTITION BY panel_id, series_id ORDER BY obs_date) AS gap,
+             CASE WHEN frequency = 'd' THEN isodow(obs_date) IN (6, 7)
+                  WHEN frequency = 'w' THEN dayname(obs_date) <> week_end ELSE false END AS off
+      FROM r)
+SELECT panel_id, series_id, frequency, count(*) AS dates, count(*) FILTER (WHERE off) AS off_calendar,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY panel_id, series_id, frequency"""

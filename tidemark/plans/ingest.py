@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import payloads as P
+from tidemark.plans.sql_common import is_numeric, iso, num, usable
 from tidemark.sources.payloads import read_payloads
 from tidemark.sources.tables import Tables, table_path
 
@@ -69,7 +70,6 @@ _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 
 
 def _payload_ctes() -> str:
-    from tidemark.plans.sql_common import is_numeric, iso, usable
     dot = "(vtype = 'VARCHAR' AND vtext = '.')"
     kind_ok = f"(vtype = 'VARCHAR' OR vtype IN {_NUMBER_TYPES})"
     return f"""
@@ -132,7 +132,6 @@ FROM rec2"""
 
 
 def _lenient_sql() -> str:
-    from tidemark.plans.sql_common import usable
     return f"""WITH {_payload_ctes()},
 void AS (SELECT payload_id FROM rec2 WHERE lenient_keep AND d IS NULL GROUP BY payload_id)
 SELECT payload_id, pos, series_id, d AS date, {usable('vtext')} AS value
@@ -143,7 +142,6 @@ CLEAN_LENIENT_SQL = _lenient_sql()
 
 
 def _strict_sql() -> str:
-    from tidemark.plans.sql_common import num
     return f"""WITH {_payload_ctes()},
 bad AS (SELECT payload_id FROM rec2 WHERE malformed GROUP BY payload_id)
 SELECT payload_id, pos, series_id, date_text AS d, {num('vtext')} AS v
@@ -162,7 +160,6 @@ FROM lenient GROUP BY payload_id, series_id, date HAVING count(*) > 1"""
 
 
 def _policy_sql() -> str:
-    from tidemark.plans.sql_common import num
     return f"""WITH {_payload_ctes()},
 per AS (
   SELECT payload_id, any_value(series_id) AS series_id, count(*) AS records,

@@ -11,6 +11,8 @@ from tidemark.operators import tone as N
 from tidemark.operators import vintages as V
 from tidemark.sources.catalog import Catalog
 from tidemark.sources.tables import Tables
+from tidemark.plans.sql_common import (CURRENT_CTE, DAILY_TONE_CTE, aligned_cte, all_present, fill_cols, long_cte,
+                                       pivot_cols, year_back)
 
 DEFAULT_AS_OF = "2026-06-30"
 
@@ -119,3 +121,77 @@ def staleness_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     """Age of every feature's last value on ``as_of``."""
     long, cat = long_frame(spark, root)
     return A.staleness_report(long, _index_ids(cat), as_of)
+
+
+# -- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_BASE = f"WITH {CURRENT_CTE}, {DAILY_TONE_CTE}, {long_cte()}"
+_SPINE = """spine AS (SELECT panel_id, CAST(d AS DATE) AS date FROM panels,
+          generate_series(DATE '2026-06-30' - 364, DATE '2026-06-30', INTERVAL 1 DAY) g(d))"""
+
+UNION_SERIES_SQL = f"{_BASE} SELECT panel_id, series_id, date, value FROM long_t"
+
+DATE_SPINE_SQL = f"{_BASE} SELECT DISTINCT panel_id, date FROM long_t"
+
+CALENDAR_SPINE_SQL = f"WITH {_SPINE} SELECT panel_id, date FROM spine"
+
+SPINE_JOIN_SQL = f"""{_BASE}, {_SPINE}
+SELECT s.panel_id, s.date, l.series_id, l.value FROM spine s
+LEFT JOIN long_t l ON s.panel_id = l.panel_id AND s.date = l.date"""
+
+PIVOT_SERIES_SQL = f"""{_BASE}
+SELECT panel_id, date,
+         {pivot_cols()}
+FROM long_t GROUP BY panel_id, date"""
+
+FORWARD_FILL_SQL = f"""{_BASE}, piv AS ({PIVOT_SERIES_SQL.split(_BASE)[1]})
+SELECT panel_id, date,
+         {fill_cols()}
+FROM piv"""
+
+COMPLETE_CASES_SQL = f"""{_BASE}, piv AS ({PIVOT_SERIES_SQL.split(_BASE)[1]}),
+fill AS (SELECT panel_id, date,
+         {fill_cols()}
+  FROM piv)
+SELECT * FROM fill WHERE {all_present()}"""
+
+ALIGN_PANEL_SQL = f"""{_BASE}, {aligned_cte('2026-06-30')}
+SELECT * FROM aligned_t"""
+
+ALIGN_CALENDAR_SQL = f"""{_BASE}, {_SPINE},
+piv AS (SELECT s.panel_id, s.date,
+         {pivot_cols('l')}
+  FROM spine s LEFT JOIN long_t l ON s.panel_id = l.panel_id AND s.date = l.date
+  GROUP BY s.panel_id, s.date),
+fill AS (SELECT panel_id, date,
+         {fill_cols()}
+  FROM piv)
+SELECT * FROM fill WHERE {all_present()}"""
+
+_WEEK = "CAST(date + ((3 - isodow(date) + 7) % 7) * INTERVAL 1 DAY AS DATE)"
+
+WEEKLY_RESAMPLE_SQL = f"""{_BASE}
+SELECT panel_id, series_id, {_WEEK} AS week, avg(value) AS value, count(*) AS n
+FROM long_t GROUP BY panel_id, series_id, week"""
+
+WEEKLY_PANEL_SQL = f"""{_BASE},
+w AS (SELECT panel_id, series_id, {_WEEK} AS week, avg(value) AS value FROM long_t
+      WHERE date BETWEEN {year_back("DATE '2026-06-30'")} AND DATE '2026-06-30'
+      GROUP BY panel_id, series_id, week),
+piv AS (SELECT panel_id, week,
+         {pivot_cols()}
+  FROM w GROUP BY panel_id, week),
+fill AS (SELECT panel_id, week,
+         {fill_cols('week')}
+  FROM piv)
+SELECT * FROM fill WHERE {all_present()}"""
+
+STALENESS_REPORT_SQL = f"""{_BASE},
+ps AS (SELECT DISTINCT l.panel_id, k.series_id FROM long_t l
+       CROSS JOIN (SELECT series_id FROM indicator_catalog WHERE in_index) k),
+last AS (SELECT panel_id, series_id, max(date) AS last_date FROM long_t
+         WHERE date <= DATE '2026-06-30' GROUP BY panel_id, series_id)
+SELECT ps.panel_id, ps.series_id, l.last_date,
+       CAST(DATE '2026-06-30' - l.last_date AS INTEGER) AS age_days,
+       coalesce(l.last_date >= {year_back("DATE '2026-06-30'")}, false) AS in_window
+FROM ps LEFT JOIN last l ON ps.panel_id = l.panel_id AND ps.series_id = l.series_id"""

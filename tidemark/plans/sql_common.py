@@ -51,7 +51,7 @@ econ AS (
          CASE WHEN tone IS NOT NULL AND volume IS NOT NULL THEN tone * volume END AS tv,
          CASE WHEN tone IS NOT NULL AND volume IS NOT NULL THEN volume END AS vol
   FROM tone_records
-  WHERE list_bool_or(list_transform(string_split(themes, ';'), c -> starts_with(c, 'ECON_')))),
+  WHERE list_bool_or(list_transform(string_split(themes, ';'), lambda c: starts_with(c, 'ECON_')))),
 daily_t AS (
   SELECT panel_id, date, CASE WHEN sum(vol) <> 0 THEN sum(tv) / sum(vol) END AS tone, count(*) AS records
   FROM econ GROUP BY panel_id, date)"""

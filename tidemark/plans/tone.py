@@ -9,6 +9,7 @@ from tidemark.functions.params import as_date
 from tidemark.operators import align as A
 from tidemark.operators import tone as N
 from tidemark.sources.tables import Tables
+from tidemark.plans.sql_common import DAILY_TONE_CTE
 
 DEFAULT_AS_OF = "2026-06-30"
 
@@ -39,3 +40,35 @@ def tone_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def theme_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per theme code, and which codes count as economic."""
     return N.theme_code_counts(Tables(spark, root).tone_records)
+
+
+# -- reference SQL (DuckDB, tables as views) ---------------------------------
+
+
+DAILY_TONE_SQL = f"""WITH {DAILY_TONE_CTE}
+SELECT panel_id, date, tone, records FROM daily_t"""
+
+TONE_COVERAGE_SQL = f"""WITH {DAILY_TONE_CTE}
+SELECT panel_id, date, count(DISTINCT source) AS sources, count(*) AS records FROM econ GROUP BY panel_id, date"""
+
+TONE_LATE_ARRIVALS_SQL = """WITH r AS (
+  SELECT record_id, min(ingested_at) AS ing, min(published_at) AS pub FROM tone_records GROUP BY record_id)
+SELECT CAST(timezone('UTC', pub) AS DATE) AS date, count(*) AS records,
+       count(*) FILTER (WHERE ing - pub > INTERVAL 24 HOUR) AS late,
+       CAST(floor(max(epoch_us(ing) - epoch_us(pub)) / 3600000000) AS BIGINT) AS max_delay_hours
+FROM r GROUP BY 1"""
+
+THEME_CODE_COUNTS_SQL = """WITH c AS (
+  SELECT DISTINCT record_id, unnest(string_split(themes, ';')) AS code FROM tone_records WHERE themes IS NOT NULL)
+SELECT code, count(DISTINCT record_id) AS records, starts_with(code, 'ECON_') AS economic
+FROM c WHERE code <> '' GROUP BY code"""
+
+TONE_CALENDAR_SERIES_SQL = f"""WITH {DAILY_TONE_CTE},
+spine AS (SELECT panel_id, CAST(d AS DATE) AS date FROM panels,
+          generate_series(DATE '2026-06-30' - 364, DATE '2026-06-30', INTERVAL 1 DAY) g(d)),
+j AS (SELECT s.panel_id, s.date, t.tone, CASE WHEN t.tone IS NOT NULL THEN s.date END AS src
+      FROM spine s LEFT JOIN daily_t t ON s.panel_id = t.panel_id AND s.date = t.date),
+f AS (SELECT panel_id, date,
+        last_value(tone IGNORE NULLS) OVER w AS tone, last_value(src IGNORE NULLS) OVER w AS src
+      FROM j WINDOW w AS (PARTITION BY panel_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT panel_id, date, tone, CASE WHEN src IS NOT NULL THEN src < date END AS carried FROM f"""
