@@ -12,6 +12,7 @@ from tidemark.functions.params import as_date, year_start
 from tidemark.operators import align as A
 from tidemark.operators import stats as S
 from tidemark.plans.panel import DEFAULT_AS_OF, aligned_panel, long_frame
+from tidemark.plans.sql_common import CURRENT_CTE, DAILY_TONE_CTE, FEATURES, aligned_cte, long_cte
 
 BATCH = 30
 
@@ -190,3 +191,24 @@ def rolling_asof_index(spark: SparkSession, root: str, start: str = "2026-01-01"
     panel = A.complete_cases(A.forward_fill(expanded, feats, keys), feats)
     scored = S.composite_index(panel, feats, keys, batch_size=batch_size)
     return latest_rows(scored, keys).select("panel_id", "as_of", "date", "score", "pc1", "pc2")
+
+
+# -- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_ALIGNED = f"WITH {CURRENT_CTE}, {DAILY_TONE_CTE}, {long_cte()}, {aligned_cte('2026-06-30')}"
+
+COLUMN_STATS_SQL = _ALIGNED + "\n" + "\nUNION ALL\n".join(
+    f"SELECT panel_id, '{f}' AS feature, count(*) AS n, avg({f}) AS mean, stddev_pop({f}) AS sd, "
+    f"min({f}) AS min, max({f}) AS max FROM aligned_t GROUP BY panel_id" for f in FEATURES)
+
+STANDARDIZE_SQL = _ALIGNED + """
+SELECT panel_id, date, """ + ",\n       ".join(
+    f"CASE WHEN min({f}) OVER w = max({f}) OVER w THEN 0.0 "
+    f"ELSE ({f} - avg({f}) OVER w) / stddev_pop({f}) OVER w END AS {f}" for f in FEATURES) + """
+FROM aligned_t WINDOW w AS (PARTITION BY panel_id)"""
+
+FEATURE_CORRELATION_SQL = _ALIGNED + "\n" + "\nUNION ALL\n".join(
+    f"SELECT panel_id, '{a}' AS feature_a, '{b}' AS feature_b, "
+    f"CASE WHEN min({a}) = max({a}) OR min({b}) = max({b}) THEN NULL "
+    f"{'ELSE 1.0' if a == b else f'ELSE corr({a}, {b})'} END AS corr FROM aligned_t GROUP BY panel_id"
+    for a in FEATURES for b in FEATURES)
