@@ -91,12 +91,12 @@ WHERE obs_date BETWEEN CAST(DATE '2026-06-30' - INTERVAL 12 MONTH AS DATE) AND D
 
 REVISION_SUMMARY_SQL = f"""WITH v AS (
   SELECT panel_id, series_id, obs_date, realtime_start,
-         arg_max(value, (loaded_at, coalesce(value, ''))) AS value
+         arg_max_null(value, (loaded_at, coalesce(value, ''))) AS value
   FROM (SELECT DISTINCT * FROM observations WHERE obs_date IS NOT NULL)
   GROUP BY panel_id, series_id, obs_date, realtime_start),
 k AS (
   SELECT panel_id, series_id, obs_date,
-         trim(arg_min(value, realtime_start)) AS first_value, trim(arg_max(value, realtime_start)) AS latest_value,
+         trim(arg_min_null(value, realtime_start)) AS first_value, trim(arg_max_null(value, realtime_start)) AS latest_value,
          CAST(count(*) AS INTEGER) AS vintages,
          CAST(max(realtime_start) - min(realtime_start) AS INTEGER) AS days_to_final
   FROM v GROUP BY panel_id, series_id, obs_date HAVING count(*) >= 2)

@@ -19,6 +19,8 @@ from tidemark.operators import stats as S
 from tidemark.operators import tone as N
 from tidemark.operators.joins import sized_broadcast
 from tidemark.plans.index import BATCH
+from tidemark.plans.ingest import CLEAN_STRICT_SQL, PAYLOAD_VERDICTS_SQL
+from tidemark.plans.sql_common import iso
 from tidemark.sources.catalog import Catalog, Series
 from tidemark.sources.payloads import read_payloads
 from tidemark.sources.tables import Tables, table_path
@@ -221,3 +223,68 @@ def run_failure_detail(spark: SparkSession, root: str) -> DataFrame:
             .select("run_id", "series_id", "alias", "position", "payload_id",
                     F.coalesce("verdict", F.lit("absent")).alias("verdict"),
                     F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")))
+
+
+# -- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_LATEST = """latest AS (
+  SELECT run_id, series_id, payload_id, attempts FROM (
+    SELECT run_id, series_id, payload_id,
+           row_number() OVER (PARTITION BY run_id, series_id ORDER BY fetched_at DESC, payload_id) AS rn,
+           count(*) OVER (PARTITION BY run_id, series_id) AS attempts
+    FROM payloads) WHERE rn = 1)"""
+
+_GATE_CTES = f"""verdicts AS ({PAYLOAD_VERDICTS_SQL}),
+{_LATEST},
+grid AS (SELECT r.run_id, r.panel_id, r.started_at, k.series_id, k.alias, k.position
+         FROM fetch_runs r JOIN indicator_catalog k ON r.job = 'snapshot' AND k.in_snapshot),
+judged AS (SELECT g.*, l.payload_id, v.verdict, coalesce(v.verdict <> 'ok', true) AS failing
+           FROM grid g LEFT JOIN latest l USING (run_id, series_id) LEFT JOIN verdicts v USING (payload_id)),
+gate AS (SELECT run_id, any_value(panel_id) AS panel_id, any_value(started_at) AS started_at,
+                NOT bool_or(failing) AS passed,
+                arg_min(alias, position) FILTER (WHERE failing) AS first_failure,
+                CAST(count(*) FILTER (WHERE failing) AS INTEGER) AS failures
+         FROM judged GROUP BY run_id)"""
+
+COMPLETENESS_GATE_SQL = f"WITH {_GATE_CTES} SELECT run_id, passed, first_failure, failures FROM gate"
+
+SNAPSHOT_PUBLISH_VERSIONS_SQL = f"""WITH {_GATE_CTES},
+n AS (SELECT run_id, panel_id, started_at, passed,
+             sum(CASE WHEN passed THEN 1 ELSE 0 END) OVER (PARTITION BY panel_id ORDER BY started_at, run_id
+                                                           ROWS UNBOUNDED PRECEDING) AS cnt FROM gate),
+cur AS (SELECT panel_id, arg_max(run_id, (started_at, run_id)) AS run_id FROM gate WHERE passed GROUP BY panel_id)
+SELECT n.run_id, n.panel_id, n.started_at, n.passed,
+       CASE WHEN n.passed THEN CAST(cnt AS INTEGER) END AS version,
+       coalesce(n.run_id = cur.run_id, false) AS current
+FROM n LEFT JOIN cur USING (panel_id)"""
+
+RUN_FAILURE_DETAIL_SQL = f"""WITH verdicts AS ({PAYLOAD_VERDICTS_SQL}),
+{_LATEST},
+grid AS (SELECT r.run_id, k.series_id, k.alias, k.position FROM fetch_runs r JOIN indicator_catalog k
+         ON (r.job = 'index' AND k.origin = 'feed' AND k.in_index) OR (r.job = 'snapshot' AND k.in_snapshot))
+SELECT g.run_id, g.series_id, g.alias, g.position, l.payload_id,
+       coalesce(v.verdict, 'absent') AS verdict, coalesce(l.attempts, 0) AS attempts
+FROM grid g LEFT JOIN latest l USING (run_id, series_id) LEFT JOIN verdicts v USING (payload_id)"""
+
+_NESTED = f"""strict AS ({CLEAN_STRICT_SQL}),
+win AS (SELECT run_id, as_of - lookback_days AS ws, as_of AS we FROM fetch_runs),
+nested AS (
+  SELECT s.payload_id, any_value(p.run_id) AS run_id, any_value(p.series_id) AS series_id,
+         list({{'d': s.d, 'v': s.v}} ORDER BY s.pos) AS series
+  FROM strict s JOIN payloads p USING (payload_id) JOIN win w ON p.run_id = w.run_id
+  WHERE {iso('s.d')} IS NULL OR {iso('s.d')} BETWEEN w.ws AND w.we
+  GROUP BY s.payload_id)"""
+
+NEST_SERIES_SQL = f"""WITH verdicts AS ({PAYLOAD_VERDICTS_SQL}), {_NESTED}
+SELECT n.payload_id, n.run_id, k.alias, n.series
+FROM nested n JOIN verdicts v USING (payload_id) JOIN indicator_catalog k ON k.series_id = n.series_id
+JOIN fetch_runs r ON r.run_id = n.run_id
+WHERE v.verdict = 'ok' AND r.job = 'snapshot'"""
+
+SNAPSHOT_JOB_SQL = f"""WITH {_GATE_CTES}, {_NESTED},
+doc AS (SELECT j.run_id, map_from_entries(list({{'k': j.alias, 'v': n.series}} ORDER BY j.position)) AS data
+        FROM judged j JOIN nested n USING (payload_id) GROUP BY j.run_id)
+SELECT g.run_id, g.panel_id, g.passed, g.first_failure,
+       CASE WHEN g.passed THEN strftime(timezone('UTC', g.started_at), '%Y-%m-%d %H:%M:%S UTC') END AS updated,
+       CASE WHEN g.passed THEN d.data END AS data
+FROM gate g LEFT JOIN doc d USING (run_id)"""
