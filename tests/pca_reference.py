@@ -51,7 +51,10 @@ def incremental_pca(X: np.ndarray, k: int = 2, size: int | None = 30):
 
 
 def composite(X: np.ndarray, k: int = 2, size: int | None = 30):
-    """Scores, pc1 and pc2 of one panel's aligned rows (date order)."""
+    """Scores, pc1 and pc2 of one panel's aligned rows (date order); NaN when degenerate."""
+    if len(X) < 2 or not np.isfinite(X).all():
+        nan = np.full(len(X), np.nan)
+        return nan, np.column_stack([nan, nan]), None, None
     mu, sd = X.mean(axis=0), X.std(axis=0)
     const = X.min(axis=0) == X.max(axis=0)
     Z = np.where(const, 0.0, (X - mu) / np.where(const, 1.0, sd))

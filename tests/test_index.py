@@ -81,8 +81,8 @@ def test_composite_matches_brute_force(spark, root, size):
             continue
         score, pcs, _, _ = R.composite(g[feats].to_numpy(dtype=float), 2, size)
         assert np.allclose(mine["score"].to_numpy(dtype=float), score, atol=1e-6, equal_nan=True)
-        assert np.allclose(mine["pc1"].to_numpy(dtype=float), pcs[:, 0], atol=1e-6)
-        assert np.allclose(mine["pc2"].to_numpy(dtype=float), pcs[:, 1], atol=1e-6)
+        assert np.allclose(mine["pc1"].to_numpy(dtype=float), pcs[:, 0], atol=1e-6, equal_nan=True)
+        assert np.allclose(mine["pc2"].to_numpy(dtype=float), pcs[:, 1], atol=1e-6, equal_nan=True)
 
 
 @pytest.mark.parametrize("name,job,sql", [

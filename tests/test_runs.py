@@ -17,3 +17,22 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, root, name, job, sql):
     assert_same(job(spark, root), duck(root, sql))
+
+
+def test_index_job_matches_brute_force(spark, root):
+    import numpy as np
+
+    from tests import pca_reference as R
+    from tests.compare import spark_rows
+    aligned = duck(root, runs.INDEX_RUN_PANELS_SQL).sort_values(["run_id", "date"])
+    got = spark_rows(runs.index_job(spark, root)).sort_values(["run_id", "date"])
+    feats = ["sprd_10_2", "repo_on", "cb_assets", "jobless_init", "tone_econ"]
+    assert sorted(got.run_id.unique()) == sorted(aligned.run_id.unique())
+    for rid, g in aligned.groupby("run_id"):
+        mine = got[got.run_id == rid]
+        assert list(mine.date.astype(str)) == list(g.date.dt.date.astype(str))
+        if len(g) < 2:
+            continue
+        score, pcs, _, _ = R.composite(g[feats].to_numpy(dtype=float), 2, 30)
+        assert np.allclose(mine["score"].to_numpy(dtype=float), score, atol=1e-6, equal_nan=True)
+        assert np.allclose(mine["pc1"].to_numpy(dtype=float), pcs[:, 0], atol=1e-6, equal_nan=True)

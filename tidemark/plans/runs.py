@@ -19,8 +19,8 @@ from tidemark.operators import stats as S
 from tidemark.operators import tone as N
 from tidemark.operators.joins import sized_broadcast
 from tidemark.plans.index import BATCH
-from tidemark.plans.ingest import CLEAN_STRICT_SQL, PAYLOAD_VERDICTS_SQL
-from tidemark.plans.sql_common import iso
+from tidemark.plans.ingest import CLEAN_LENIENT_SQL, CLEAN_STRICT_SQL, PAYLOAD_VERDICTS_SQL
+from tidemark.plans.sql_common import DAILY_TONE_CTE, all_present, fill_cols, iso, pivot_cols, year_back
 from tidemark.sources.catalog import Catalog, Series
 from tidemark.sources.payloads import read_payloads
 from tidemark.sources.tables import Tables, table_path
@@ -288,3 +288,23 @@ SELECT g.run_id, g.panel_id, g.passed, g.first_failure,
        CASE WHEN g.passed THEN strftime(timezone('UTC', g.started_at), '%Y-%m-%d %H:%M:%S UTC') END AS updated,
        CASE WHEN g.passed THEN d.data END AS data
 FROM gate g LEFT JOIN doc d USING (run_id)"""
+
+INDEX_RUN_PANELS_SQL = f"""WITH {DAILY_TONE_CTE},
+lenient AS ({CLEAN_LENIENT_SQL}),
+{_LATEST},
+runs AS (SELECT run_id, panel_id, as_of FROM fetch_runs WHERE job = 'index'),
+feed AS (SELECT r.run_id, r.panel_id, r.as_of, c.series_id, c.date, c.value
+         FROM runs r JOIN latest l ON l.run_id = r.run_id
+         JOIN indicator_catalog k ON k.series_id = l.series_id AND k.in_index AND k.origin = 'feed'
+         JOIN lenient c ON c.payload_id = l.payload_id),
+tone AS (SELECT r.run_id, r.panel_id, r.as_of, 'TONE_ECON' AS series_id, t.date, t.tone AS value
+         FROM runs r JOIN daily_t t ON t.panel_id = r.panel_id WHERE t.tone IS NOT NULL),
+long_r AS (SELECT * FROM feed UNION ALL SELECT * FROM tone),
+win AS (SELECT * FROM long_r WHERE date BETWEEN {year_back('as_of')} AND as_of),
+piv AS (SELECT run_id, panel_id, date,
+         {pivot_cols()}
+  FROM win GROUP BY run_id, panel_id, date),
+fill AS (SELECT run_id, panel_id, date,
+         {fill_cols('date', 'run_id')}
+  FROM piv)
+SELECT * FROM fill WHERE {all_present()}"""
