@@ -32,3 +32,14 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+# Declared schemas of the feeds that also arrive as streams.
+OBSERVATIONS_SCHEMA = (
+    "panel_id BIGINT, series_id STRING, obs_date DATE, value STRING, realtime_start DATE, loaded_at TIMESTAMP")
+TONE_RECORDS_SCHEMA = (
+    "record_id BIGINT, panel_id BIGINT, published_at TIMESTAMP, ingested_at TIMESTAMP, source STRING, "
+    "doc_url STRING, themes STRING, tone DOUBLE, volume BIGINT")
+PAYLOADS_SCHEMA = (
+    "payload_id BIGINT, run_id BIGINT, panel_id BIGINT, series_id STRING, fetched_at TIMESTAMP, "
+    "status INT, body STRING")
