@@ -118,6 +118,8 @@ SELECT payload_id, run_id, series_id, verdict, CASE WHEN verdict = 'ok' THEN kep
 
 PAYLOAD_VERDICTS_SQL = _verdict_sql(True)
 
+PAYLOAD_VERDICTS_NO_LOOKBACK_SQL = _verdict_sql(False)
+
 LATEST_PAYLOADS_SQL = """
 SELECT run_id, series_id, payload_id, status, attempts FROM (
   SELECT run_id, series_id, payload_id, status,
