@@ -17,9 +17,14 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 # Declared schema of a response body: the fields read, everything else skipped.
+# Record fields stay VARIANT so a JSON null, an absent key and a typed value
+# remain distinguishable.
 BODY_SCHEMA = T.StructType([
     T.StructField("count", T.VariantType()),
-    T.StructField("observations", T.VariantType()),
+    T.StructField("observations", T.ArrayType(T.StructType([
+        T.StructField("date", T.VariantType()),
+        T.StructField("value", T.VariantType()),
+    ]))),
     T.StructField(CORRUPT, T.StringType()),
 ])
 
@@ -47,9 +52,18 @@ _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """The payload table (Parquet) with its declared column types."""
+    """The payload table (Parquet) with its declared column types.
+
+    Parsing bodies is the CPU-heavy step. A table stored in fewer splits
+    than the cluster has cores is spread round-robin first; a table read in
+    many splits, as any large one is, is used as it is.
+    """
     df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields])
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_response_files(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +95,46 @@ def _value_kind(t: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def _record(e: Column, i: Column) -> Column:
+def _text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
+
+
+# Kind of a JSON value by the first character of its JSON text; anything else is a number.
+_KIND_BY_FIRST_CHAR = {'"': "text", "n": "missing", "t": "other", "f": "other", "{": "other", "[": "other"}
+
+
+def _fast_kind(v: Column) -> Column:
+    """Kind of a scalar VARIANT with one cheap rendering (no schema inference)."""
+    return F.when(v.isNull(), F.lit("missing")).otherwise(
+        F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in _KIND_BY_FIRST_CHAR.items() for x in kv]),
+                                F.substring(F.to_json(v), 1, 1)), F.lit("number")))
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions run exactly once per row.
+
+    Catalyst inlines a projected expression into every later reference, and
+    references inside conditional branches are not shared, so an expensive
+    array built per row would be rebuilt for each use. Passing the values
+    through a one-element generator keeps them computed once.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def _typed_record(r: Column, i: Column) -> Column:
+    """A record that parsed against the declared struct: an object by construction."""
+    return F.struct(
+        i.cast("int").alias("pos"),
+        F.lit(True).alias("is_object"),
+        _text(r["date"]).alias("date_text"),
+        _text(r["value"]).alias("value_text"),
+        _fast_kind(r["value"]).alias("value_kind"),
+    )
+
+
+def _variant_record(e: Column, i: Column) -> Column:
+    """A record of a body the declared schema rejected (for example a non-object record)."""
     return F.struct(
         i.cast("int").alias("pos"),
         F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)).alias("is_object"),
@@ -94,25 +147,27 @@ def _record(e: Column, i: Column) -> Column:
 def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed view of each body.
 
-    Added columns: ``json_valid`` (the body is JSON at all), ``is_object``
-    (the body is a JSON object), ``declared_count`` (the top-level ``count``
-    when it is a JSON integer) and ``records``, the observation records as
-    an array of ``RECORD_SCHEMA`` structs in payload order, NULL when the
-    body has no observations array. The body is parsed once; the fallback
-    parse only runs for the rare bodies the declared schema rejects.
+    Added columns: ``json_valid`` (the body is JSON at all), ``declared_count``
+    (the top-level ``count`` when it is a JSON integer) and ``records``, the
+    observation records as an array of ``RECORD_SCHEMA`` structs in payload
+    order, NULL when the body is not an object with an observations array.
+
+    Bodies are parsed once against ``BODY_SCHEMA``. Only bodies that schema
+    rejects (truncated JSON, a non-object record, an observations value that
+    is not an array) are parsed a second time, as VARIANT, to tell those
+    cases apart.
     """
     parsed = F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     df = payloads.withColumn("_parsed", parsed)
     corrupt = F.col(f"_parsed.{CORRUPT}").isNotNull()
-    json_valid = (F.col(body).isNotNull()
-                  & (~corrupt | F.try_parse_json(F.col(body)).isNotNull()))
-    obs = F.try_variant_get(F.col("_parsed.observations"), "$", "array<variant>")
+    loose = F.try_parse_json(F.col(body))
+    json_valid = F.col(body).isNotNull() & (~corrupt | loose.isNotNull())
+    loose_obs = F.when(F.schema_of_variant(loose).startswith("OBJECT"),
+                       F.try_variant_get(loose, "$.observations", "array<variant>"))
+    records = (F.when(F.col(body).isNull(), F.lit(None))
+               .when(~corrupt, F.transform(F.col("_parsed.observations"), _typed_record))
+               .otherwise(F.transform(loose_obs, _variant_record)))
     count = F.col("_parsed.count")
-    declared = F.when(F.schema_of_variant(count).isin(*_INTEGER_TYPES),
+    declared = F.when(~corrupt & F.schema_of_variant(count).isin(*_INTEGER_TYPES),
                       F.try_variant_get(count, "$", "bigint"))
-    return (df
-            .withColumn("json_valid", json_valid)
-            .withColumn("is_object", F.col(body).isNotNull() & ~corrupt)
-            .withColumn("declared_count", declared)
-            .withColumn("records", F.when(~corrupt, F.transform(obs, _record)))
-            .drop("_parsed"))
+    return evaluate_once(df, json_valid=json_valid, declared_count=declared, records=records).drop("_parsed")
