@@ -12,9 +12,8 @@ from tests.compare import assert_same, spark_rows
 
 
 def _out(scratch):
-    base = scratch.replace("file:", "")
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="out-", dir=base)
+    os.makedirs(scratch, exist_ok=True)
+    return tempfile.mkdtemp(prefix="out-", dir=scratch)
 
 
 def test_landing_is_idempotent(spark, scratch, small_root):

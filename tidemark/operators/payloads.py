@@ -162,7 +162,7 @@ def quarantine(payloads: DataFrame) -> DataFrame:
     """Payloads that yield no record, with the verdict that explains why."""
     checks = payload_checks(payloads)
     return (judge(checks, None)
-            .where(F.coalesce(F.col("records"), F.lit(0)) == 0)
+            .where((F.col("status") != 200) | (F.coalesce(F.col("records"), F.lit(0)) == 0))
             .select(*PAYLOAD_KEYS, "fetched_at", "status", "verdict"))
 
 

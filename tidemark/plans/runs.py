@@ -129,20 +129,42 @@ def _snapshot_runs(t: Tables) -> DataFrame:
     return t.fetch_runs.where(F.col("job") == "snapshot").select("run_id", "panel_id", "as_of", "started_at")
 
 
-def completeness_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Per snapshot run: did every snapshot series arrive and pass, and the first failure."""
+def _snapshot_parts(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> tuple[DataFrame, DataFrame]:
+    """The gate and the documents of every snapshot run, from one parse of the payloads.
+
+    The last fetched payload of each (run, series) carries both its verdict
+    and its strictly cleaned records, so the gate and the documents share
+    one aggregation; the catalog grid and the per-run map are bounded by
+    the number of snapshot series.
+    """
     t = Tables(spark, root)
     cat = Catalog(t.indicator_catalog)
+    runs = _snapshot_runs(t)
     judged = judged_payloads(spark, root, "snapshot")
-    latest = _latest(judged, ["payload_id", "verdict"])
-    grid = _series_grid(_snapshot_runs(t).withColumn("job", F.lit("snapshot")), {"snapshot": cat.snapshot_series})
+    latest = _latest(judged, ["payload_id", "verdict", "strict_records", "window_start", "window_end"])
+    grid = _series_grid(runs.withColumn("job", F.lit("snapshot")), {"snapshot": cat.snapshot_series})
     j = grid.join(latest, ["run_id", "series_id"], "left")
     failing = F.coalesce(F.col("verdict") != "ok", F.lit(True))
-    return (j.groupBy("run_id")
-            .agg(F.count_if(failing).cast("int").alias("failures"),
-                 F.min(F.when(failing, F.struct("position", "alias"))).alias("ff"))
-            .select("run_id", (F.col("failures") == 0).alias("passed"),
-                    F.col("ff.alias").alias("first_failure"), "failures"))
+    start, end = F.col("window_start"), F.col("window_end")
+    series = F.transform(F.filter("strict_records", lambda r: P._in_window(r, start, end)),
+                         lambda r: F.struct(r["d"].alias("d"), r["v"].alias("v")))
+    per_run = (j.groupBy("run_id")
+               .agg(F.count_if(failing).cast("int").alias("failures"),
+                    F.min(F.when(failing, F.struct("position", "alias"))).alias("ff"),
+                    F.array_sort(F.collect_list(F.struct("position", "alias", series.alias("series")))).alias("e")))
+    gate = per_run.select("run_id", (F.col("failures") == 0).alias("passed"),
+                          F.col("ff.alias").alias("first_failure"), "failures")
+    data = F.map_from_entries(F.transform("e", lambda x: F.struct(x["alias"], x["series"])))
+    docs = (per_run.where(F.col("failures") == 0).join(runs, "run_id")
+            .select("run_id",
+                    F.struct(utc_stamp_text("started_at").alias("updated"), F.lit(source).alias("source")).alias("meta"),
+                    data.alias("data")))
+    return gate, docs
+
+
+def completeness_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot run: did every snapshot series arrive and pass, and the first failure."""
+    return _snapshot_parts(spark, root)[0]
 
 
 def nest_series(spark: SparkSession, root: str) -> DataFrame:
@@ -156,29 +178,13 @@ def nest_series(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_document(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The snapshot document of every passing run: meta stamp plus alias-to-series map."""
-    t = Tables(spark, root)
-    cat = Catalog(t.indicator_catalog)
-    gate = completeness_gate(spark, root).where("passed")
-    judged = judged_payloads(spark, root, "snapshot").join(sized_broadcast(gate.select("run_id")), "run_id", "left_semi")
-    latest = _latest(P.nest_series(judged).join(
-        judged.select("payload_id", "fetched_at"), "payload_id"), ["payload_id", "series"])
-    snap = cat.broadcast().where("in_snapshot").select("series_id", "alias", "position")
-    entries = (latest.join(snap, "series_id")
-               .groupBy("run_id")
-               .agg(F.array_sort(F.collect_list(F.struct("position", "alias", "series"))).alias("e")))
-    data = F.map_from_entries(F.transform("e", lambda x: F.struct(x["alias"], x["series"])))
-    runs = _snapshot_runs(t)
-    return (entries.join(runs, "run_id")
-            .select("run_id",
-                    F.struct(utc_stamp_text("started_at").alias("updated"), F.lit(source).alias("source")).alias("meta"),
-                    data.alias("data")))
+    return _snapshot_parts(spark, root, source)[1]
 
 
 def snapshot_job(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """One row per snapshot run: the gate and, when it passed, the document."""
     t = Tables(spark, root)
-    gate = completeness_gate(spark, root)
-    docs = snapshot_document(spark, root, source)
+    gate, docs = _snapshot_parts(spark, root, source)
     return (_snapshot_runs(t).join(gate, "run_id", "left").join(docs, "run_id", "left")
             .select("run_id", "panel_id", "passed", "first_failure",
                     F.when(F.col("passed"), F.col("meta.updated")).alias("updated"),
@@ -188,8 +194,8 @@ def snapshot_job(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -
 def snapshot_publish_versions(spark: SparkSession, root: str) -> DataFrame:
     """Version numbers of passing snapshot runs per panel, and the current one."""
     t = Tables(spark, root)
-    runs = _snapshot_runs(t).join(completeness_gate(spark, root), "run_id", "left")
-    return versions(runs)
+    gate = _snapshot_parts(spark, root)[0].select("run_id", "passed")
+    return versions(_snapshot_runs(t).join(gate, "run_id", "left"))
 
 
 def versions(runs: DataFrame) -> DataFrame:
@@ -207,8 +213,9 @@ def versions(runs: DataFrame) -> DataFrame:
 
 def current_snapshot(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Per panel, the document of its current version."""
-    v = snapshot_publish_versions(spark, root).where("current")
-    docs = snapshot_document(spark, root, source)
+    t = Tables(spark, root)
+    gate, docs = _snapshot_parts(spark, root, source)
+    v = versions(_snapshot_runs(t).join(gate.select("run_id", "passed"), "run_id", "left")).where("current")
     return v.join(docs, "run_id").select("panel_id", "run_id", "version", "meta", "data")
 
 
