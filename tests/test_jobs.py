@@ -49,13 +49,13 @@ def test_index_rerun_replaces_published_records(spark, scratch, small_root):
     assert publish.published_index(spark, out).count() == first
 
 
-def test_snapshot_versions_publish_once(spark, scratch, small_root):
-    root = small_root
+def test_snapshot_versions_publish_once(spark, scratch, root):
     out = _out(scratch)
     result = jobs.run_snapshot_job(spark, root, out)
     passed = result.where("passed").count()
     jobs.run_snapshot_job(spark, root, out)
-    assert read_table(spark, f"{out}/versions").count() == passed
+    published = read_table(spark, f"{out}/versions")
+    assert (0 if published is None else published.count()) == passed
     schema = runs.current_snapshot(spark, root).select("run_id", "meta", "data").schema
     current = publish.current_documents(spark, out, schema)
     expected = runs.current_snapshot(spark, root)
