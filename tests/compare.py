@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result, order-insensitively."""
+"""Comparing a Spark result with a DuckDB result, order-insensitively."""
 
 from __future__ import annotations
 

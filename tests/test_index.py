@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import stats as S
 from tidemark.plans import index, panel
-from tests import pca_reference as R
+from tests import pca_brute_force as R
 from tests.compare import assert_same, duck, spark_rows
 
 SEVEN = [(1, 2, 5), (2, 1, 3), (3, 5, 6), (4, 3, 1), (5, 8, 2), (6, 6, 7), (7, 9, 4)]
@@ -90,7 +90,7 @@ def test_composite_matches_brute_force(spark, root, size):
     ("standardize", index.standardize, index.STANDARDIZE_SQL),
     ("feature_correlation", index.feature_correlation, index.FEATURE_CORRELATION_SQL),
 ])
-def test_statistics_match_reference_sql(spark, root, name, job, sql):
+def test_statistics_match_result_sql(spark, root, name, job, sql):
     assert_same(job(spark, root), duck(root, sql))
 
 

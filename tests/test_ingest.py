@@ -1,4 +1,4 @@
-"""Payload queries against their reference SQL on the project tables."""
+"""Payload queries against their result SQL on the project tables."""
 
 import pytest
 
@@ -19,5 +19,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, root, name, job, sql):
+def test_matches_result_sql(spark, root, name, job, sql):
     assert_same(job(spark, root), duck(root, sql))

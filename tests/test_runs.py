@@ -15,14 +15,14 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, root, name, job, sql):
+def test_matches_result_sql(spark, root, name, job, sql):
     assert_same(job(spark, root), duck(root, sql))
 
 
 def test_index_job_matches_brute_force(spark, root):
     import numpy as np
 
-    from tests import pca_reference as R
+    from tests import pca_brute_force as R
     from tests.compare import spark_rows
     aligned = duck(root, runs.INDEX_RUN_PANELS_SQL).sort_values(["run_id", "date"])
     got = spark_rows(runs.index_job(spark, root)).sort_values(["run_id", "date"])

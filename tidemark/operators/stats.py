@@ -56,18 +56,22 @@ def standardize(panel: DataFrame, features: Sequence[str], keys: Sequence[str] =
     """Whole-sample z-scores per panel with population deviation.
 
     A constant feature becomes 0; a feature with an infinite value becomes
-    NULL, since its mean and deviation are undefined.
+    NULL, since its mean and deviation are undefined. Each panel statistic
+    is one window aggregate, computed once and then referenced.
     """
     w = Window.partitionBy(*keys)
+    stats = {}
+    for i, f in enumerate(features):
+        stats.update({f"_m{i}": F.avg(f).over(w), f"_s{i}": F.stddev_pop(f).over(w),
+                      f"_l{i}": F.min(f).over(w), f"_h{i}": F.max(f).over(w)})
+    with_stats = panel.select("*", *[c.alias(n) for n, c in stats.items()])
     cols = {}
-    for f in features:
-        x = F.col(f)
-        mean, sd = F.avg(x).over(w), F.stddev_pop(x).over(w)
-        lo, hi = F.min(x).over(w), F.max(x).over(w)
+    for i, f in enumerate(features):
+        x, mean, sd = F.col(f), F.col(f"_m{i}"), F.col(f"_s{i}")
         cols[f] = (F.when(~_finite(mean) | ~_finite(sd), F.lit(None).cast("double"))
-                   .when(lo == hi, F.lit(0.0))
+                   .when(F.col(f"_l{i}") == F.col(f"_h{i}"), F.lit(0.0))
                    .otherwise((x - mean) / sd))
-    return panel.withColumns(cols)
+    return with_stats.withColumns(cols).drop(*stats)
 
 
 def with_batches(z: DataFrame, keys: Sequence[str] = PANEL, batch_size: int | None = 30,
@@ -162,8 +166,10 @@ def minmax_scale(df: DataFrame, col: str = "raw", keys: Sequence[str] = PANEL,
                  lo: float = 0.0, hi: float = 100.0, out: str = "score") -> DataFrame:
     """Rescale ``col`` to [lo, hi] over each panel; NULL when it has no range."""
     w = Window.partitionBy(*keys)
-    mn, mx = F.min(col).over(w), F.max(col).over(w)
-    return df.withColumn(out, F.when(mx != mn, F.lit(hi - lo) * (F.col(col) - mn) / (mx - mn) + F.lit(lo)))
+    ranged = df.select("*", F.min(col).over(w).alias("_lo"), F.max(col).over(w).alias("_hi"))
+    mn, mx = F.col("_lo"), F.col("_hi")
+    scaled = F.when(mx != mn, F.lit(hi - lo) * (F.col(col) - mn) / (mx - mn) + F.lit(lo))
+    return ranged.withColumn(out, scaled).drop("_lo", "_hi")
 
 
 def fit_model(panel: DataFrame, features: Sequence[str], keys: Sequence[str] = PANEL,

@@ -71,7 +71,7 @@ def frequency_check(spark: SparkSession, root: str) -> DataFrame:
     return V.frequency_check(current_table(spark, root), cat.broadcast())
 
 
-# -- reference SQL (DuckDB, tables as views) ---------------------------------
+# -- result SQL (DuckDB, tables as views) ---------------------------------
 
 
 OBSERVATIONS_UPSERT_SQL = f"""WITH {CURRENT_CTE}

@@ -193,7 +193,7 @@ def rolling_asof_index(spark: SparkSession, root: str, start: str = "2026-01-01"
     return latest_rows(scored, keys).select("panel_id", "as_of", "date", "score", "pc1", "pc2")
 
 
-# -- reference SQL (DuckDB, tables as views) ---------------------------------
+# -- result SQL (DuckDB, tables as views) ---------------------------------
 
 _ALIGNED = f"WITH {CURRENT_CTE}, {DAILY_TONE_CTE}, {long_cte()}, {aligned_cte('2026-06-30')}"
 

@@ -64,7 +64,7 @@ def payload_count_check(spark: SparkSession, root: str) -> DataFrame:
     return P.payload_count_check(_payloads(spark, root))
 
 
-# -- reference SQL (DuckDB, tables as views) ---------------------------------
+# -- result SQL (DuckDB, tables as views) ---------------------------------
 
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 

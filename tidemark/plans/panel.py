@@ -123,7 +123,7 @@ def staleness_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return A.staleness_report(long, _index_ids(cat), as_of)
 
 
-# -- reference SQL (DuckDB, tables as views) ---------------------------------
+# -- result SQL (DuckDB, tables as views) ---------------------------------
 
 _BASE = f"WITH {CURRENT_CTE}, {DAILY_TONE_CTE}, {long_cte()}"
 _SPINE = """spine AS (SELECT panel_id, CAST(d AS DATE) AS date FROM panels,

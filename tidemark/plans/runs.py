@@ -232,7 +232,7 @@ def run_failure_detail(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")))
 
 
-# -- reference SQL (DuckDB, tables as views) ---------------------------------
+# -- result SQL (DuckDB, tables as views) ---------------------------------
 
 _LATEST = """latest AS (
   SELECT run_id, series_id, payload_id, attempts FROM (

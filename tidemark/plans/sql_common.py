@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that the tests run on DuckDB.
+"""Shared fragments of the SQL that states query results, run on DuckDB by the tests.
 
 Each query module states, beside its Spark code, a plain SQL statement of
 what the query returns over the tables registered as views under their own

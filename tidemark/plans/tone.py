@@ -42,7 +42,7 @@ def theme_code_counts(spark: SparkSession, root: str) -> DataFrame:
     return N.theme_code_counts(Tables(spark, root).tone_records)
 
 
-# -- reference SQL (DuckDB, tables as views) ---------------------------------
+# -- result SQL (DuckDB, tables as views) ---------------------------------
 
 
 DAILY_TONE_SQL = f"""WITH {DAILY_TONE_CTE}

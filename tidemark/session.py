@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Deep plans with many derived columns make inferred-filter propagation
+    # dominate planning time; the operators state their filters explicitly.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -37,10 +37,10 @@ class Catalog:
 
     def __init__(self, df: DataFrame):
         self.df = df
-        n = df.limit(MAX_CATALOG_ROWS + 1).count()
-        if n > MAX_CATALOG_ROWS:
+        rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
+        if len(rows) > MAX_CATALOG_ROWS:
             raise ValueError(f"catalog has more than {MAX_CATALOG_ROWS} rows")
-        rows = df.orderBy("position").collect()
+        rows = sorted(rows, key=lambda r: r["position"])
         self.series = [
             Series(r["series_id"], r["alias"], r["frequency"], int(r["position"]),
                    bool(r["in_index"]), bool(r["in_snapshot"]), r["origin"], r["week_end"])
