@@ -63,3 +63,14 @@ def test_snapshot_versions_publish_once(spark, scratch, root):
         got = {r["panel_id"]: r["run_id"] for r in current.collect()}
         want = {r["panel_id"]: r["run_id"] for r in expected.collect()}
         assert got == want
+
+
+def test_panel_records_round_trip(spark, scratch, small_root):
+    from tidemark.plans import index
+    out = _out(scratch)
+    recs = index.to_records(spark, small_root)
+    assert publish.write_panel_records(recs, out, "b1")
+    assert not publish.write_panel_records(recs, out, "b1")
+    back = publish.read_panel_records(spark, out)
+    assert sorted((r["panel_id"], r["record"]) for r in back.collect()) == \
+        sorted((r["panel_id"], r["record"]) for r in recs.collect())

@@ -63,3 +63,34 @@ def fold(batches: list[tuple[int, np.ndarray, np.ndarray]], k: int):
         return None
     comps = [sign_fix(vec[:, i]) for i in range(k)]
     return n, mu, comps, lam / total
+
+
+def fold_series(batches, k: int = 2):
+    """Fold many panels at once: each element is one panel's array of batch summaries.
+
+    Used as an Arrow-batched pandas UDF, so thousands of small panels share
+    one Python call instead of paying a per-group round trip each. Returns
+    the model fields as a DataFrame (n, mean, components, ratio).
+    """
+    import pandas as pd
+
+    out = {"n": [], "mean": [], "components": [], "ratio": []}
+    for panel in batches:
+        rows = sorted(panel, key=lambda r: r["batch"])
+        parsed = []
+        for r in rows:
+            u = np.array([np.nan if x is None else x for x in r["mean"]], dtype=float)
+            s = np.array([[np.nan if x is None else x for x in row] for row in r["scatter"]], dtype=float)
+            parsed.append((int(r["m"]), u, s))
+        res = fold(parsed, k)
+        out["n"].append(int(sum(r["m"] for r in rows)))
+        if res is None:
+            out["mean"].append(None)
+            out["components"].append(None)
+            out["ratio"].append(None)
+        else:
+            _, mu, comps, ratio = res
+            out["mean"].append(mu.tolist())
+            out["components"].append([c.tolist() for c in comps])
+            out["ratio"].append(ratio.tolist())
+    return pd.DataFrame(out)

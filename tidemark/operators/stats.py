@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 from tidemark.operators import pca_fold
-from tidemark.operators.pca_fold import fold
 
 # Ship the fold with the task instead of requiring the package on every worker.
 cloudpickle.register_pickle_by_value(pca_fold)
@@ -120,29 +117,17 @@ def fit_components(summaries: DataFrame, keys: Sequence[str] = PANEL, k: int = 2
     eigenvalue first, each signed so its largest-magnitude loading is
     positive) and ``ratio`` (eigenvalue over the total sum of squares).
     Degenerate panels keep ``n`` with NULL model fields.
+
+    A panel's summaries are gathered into one array (one entry per batch of
+    rows, so bounded by the panel's calendar), on the partitioning the
+    summaries already have; an Arrow-batched pandas UDF then folds
+    thousands of panels per call.
     """
-    key_fields = [summaries.schema[c] for c in keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + MODEL_FIELDS)
-    key_names = list(keys)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch")
-        batches = []
-        for m, u, s in zip(pdf["m"], pdf["mean"], pdf["scatter"]):
-            u = np.array([np.nan if x is None else x for x in u], dtype=float)
-            s = np.array([[np.nan if x is None else x for x in row] for row in s], dtype=float)
-            batches.append((int(m), u, s))
-        out = {c: [pdf[c].iloc[0]] for c in key_names}
-        res = fold(batches, k)
-        if res is None:
-            out.update(n=[int(pdf["m"].sum())], mean=[None], components=[None], ratio=[None])
-        else:
-            n, mu, comps, ratio = res
-            out.update(n=[n], mean=[mu.tolist()], components=[[c.tolist() for c in comps]],
-                       ratio=[ratio.tolist()])
-        return pd.DataFrame(out)
-
-    return summaries.groupBy(*keys).applyInPandas(run, schema)
+    model_type = T.StructType(MODEL_FIELDS)
+    fold_udf = F.pandas_udf(lambda b: pca_fold.fold_series(b, k), returnType=model_type)
+    packed = (summaries.groupBy(*keys)
+              .agg(F.collect_list(F.struct("batch", "m", "mean", "scatter")).alias("b")))
+    return packed.select(*keys, fold_udf("b").alias("model")).select(*keys, "model.*")
 
 
 def project(z: DataFrame, model: DataFrame, features: Sequence[str], keys: Sequence[str] = PANEL,

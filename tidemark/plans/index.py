@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -174,21 +174,34 @@ def rolling_asof_index(spark: SparkSession, root: str, start: str = "2026-01-01"
     """The score each panel would have reported on each day from ``start`` to ``end``.
 
     Every day ``a`` is a separate fit over the year ending at ``a``. The
-    panel is pivoted once per observed date (the daily maximum does not
-    depend on ``a``); each pivoted row is then copied to the as-of days
-    whose window contains it, and the whole index runs keyed by
-    (panel, as_of). The copy factor is bounded by the number of days.
+    panel is pivoted and filled once per panel, keeping the date each filled
+    value came from: a row is a complete row of day ``a`` exactly when every
+    feature's source date lies inside ``a``'s window, because a windowed fill
+    can only differ from the whole-history fill by having no value at all.
+    Each complete row is then copied to the days whose window accepts it
+    (at most one year of days), and the index runs keyed by (panel, as_of).
     """
     s, e = as_date(start), as_date(end)
     long, cat = long_frame(spark, root, start=year_start(s), end=e)
     ids = [x.series_id for x in cat.index_series]
+    feats = cat.index_features
     wide = A.pivot_series(long, ids).where(F.col("date") <= e)
+    w = Window.partitionBy("panel_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    src = [F.last(F.when(F.col(f).isNotNull(), F.struct(F.col("date").alias("d"), F.col(f).alias("v"))),
+                  ignorenulls=True).over(w).alias(f"_s{i}") for i, f in enumerate(feats)]
+    filled = wide.select("panel_id", "date", *src)
+    complete = filled.where(reduce(lambda a, b: a & b, [F.col(f"_s{i}").isNotNull() for i in range(len(feats))]))
+    rows = complete.select("panel_id", "date", *[F.col(f"_s{i}.v").alias(f) for i, f in enumerate(feats)],
+                           F.least(*[F.col(f"_s{i}.d") for i in range(len(feats))]).alias("oldest"))
     cand = F.sequence(F.greatest(F.col("date"), s), F.least(F.date_add("date", 366), e))
-    expanded = (wide.withColumn("as_of", F.explode(cand))
-                .where(year_start(F.col("as_of")) <= F.col("date")))
     keys = ("panel_id", "as_of")
-    feats = cat.index_features
-    panel = A.complete_cases(A.forward_fill(expanded, feats, keys), feats)
+    # The fill leaves rows hashed by panel alone, which already satisfies a
+    # (panel, as_of) grouping; without a fresh exchange every fit of a busy
+    # panel would run in that panel's one task.
+    panel = (rows.withColumn("as_of", F.explode(cand))
+             .where(year_start(F.col("as_of")) <= F.col("oldest"))
+             .select(*keys, "date", *feats)
+             .repartition(*keys))
     scored = S.composite_index(panel, feats, keys, batch_size=batch_size)
     return latest_rows(scored, keys).select("panel_id", "as_of", "date", "score", "pc1", "pc2")
 

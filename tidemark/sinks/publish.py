@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from tidemark.sinks.batches import new_batch_id, read_table, write_batch
 
 
+def write_panel_records(records: DataFrame, root: str, batch_id: str | None = None) -> bool:
+    """Write index records as JSON lines, one folder per panel (``panel_id=<id>``).
+
+    ``records`` holds ``panel_id`` and ``record`` (see ``plans.index.records``).
+    Returns False when the batch was already committed.
+    """
+    return write_batch(records.select("panel_id", "record"), root, batch_id or new_batch_id(),
+                       fmt="text", partition_by=["panel_id"])
+
+
+def read_panel_records(spark: SparkSession, root: str) -> DataFrame | None:
+    """Records written by ``write_panel_records``, as ``panel_id`` and ``record``."""
+    t = read_table(spark, root, fmt="text")
+    return None if t is None else t.select("panel_id", F.col("value").alias("record"))
+
+
 def publish_index_runs(records: DataFrame, runs: DataFrame, root: str, batch_id: str | None = None) -> bool:
     """Write each run's JSON-lines records into its own folder (``run_id=<id>``).
 
