@@ -97,9 +97,10 @@ def run_index_job(spark: SparkSession, root: str, out: str, batch_size: int | No
 def run_snapshot_job(spark: SparkSession, root: str, out: str, source: str = R.DEFAULT_SOURCE,
                      batch_id: str | None = None) -> DataFrame:
     """Gate every snapshot run, publish new versions of passing runs, return the job rows."""
-    result = R.snapshot_job(spark, root, source).persist()
-    versions = R.snapshot_publish_versions(spark, root).where("passed").select("run_id", "version")
-    docs = R.snapshot_document(spark, root, source).join(versions, "run_id")
-    docs = docs.join(result.select("run_id", "panel_id"), "run_id")
-    S.publish_snapshots(docs.select("run_id", "panel_id", "version", "meta", "data"), out, batch_id)
-    return result
+    # One judged frame feeds the versions, the published documents and the
+    # returned rows, so the payload bodies are parsed once.
+    judged = R.versions(R.snapshot_judged(spark, root, source), carry=("first_failure", "meta", "data")).persist()
+    docs = judged.where("passed").select("run_id", "panel_id", "version", "meta", "data")
+    S.publish_snapshots(docs, out, batch_id)
+    return judged.select("run_id", "panel_id", "passed", "first_failure",
+                         F.col("meta.updated").alias("updated"), "data")

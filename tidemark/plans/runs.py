@@ -129,13 +129,14 @@ def _snapshot_runs(t: Tables) -> DataFrame:
     return t.fetch_runs.where(F.col("job") == "snapshot").select("run_id", "panel_id", "as_of", "started_at")
 
 
-def _snapshot_parts(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> tuple[DataFrame, DataFrame]:
-    """The gate and the documents of every snapshot run, from one parse of the payloads.
+def snapshot_judged(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """One row per snapshot run: its gate and, when it passed, its document.
 
     The last fetched payload of each (run, series) carries both its verdict
-    and its strictly cleaned records, so the gate and the documents share
-    one aggregation; the catalog grid and the per-run map are bounded by
-    the number of snapshot series.
+    and its strictly cleaned records, so the gate and the document come
+    from one aggregation; the catalog grid and the per-run map are bounded
+    by the number of snapshot series. Queries that need both read this one
+    frame, so the payload bodies are scanned and parsed once.
     """
     t = Tables(spark, root)
     cat = Catalog(t.indicator_catalog)
@@ -152,13 +153,20 @@ def _snapshot_parts(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE
                .agg(F.count_if(failing).cast("int").alias("failures"),
                     F.min(F.when(failing, F.struct("position", "alias"))).alias("ff"),
                     F.array_sort(F.collect_list(F.struct("position", "alias", series.alias("series")))).alias("e")))
-    gate = per_run.select("run_id", (F.col("failures") == 0).alias("passed"),
-                          F.col("ff.alias").alias("first_failure"), "failures")
+    passed = F.col("failures") == 0
     data = F.map_from_entries(F.transform("e", lambda x: F.struct(x["alias"], x["series"])))
-    docs = (per_run.where(F.col("failures") == 0).join(runs, "run_id")
-            .select("run_id",
-                    F.struct(utc_stamp_text("started_at").alias("updated"), F.lit(source).alias("source")).alias("meta"),
-                    data.alias("data")))
+    meta = F.struct(utc_stamp_text("started_at").alias("updated"), F.lit(source).alias("source"))
+    return (runs.join(per_run, "run_id", "left")
+            .select("run_id", "panel_id", "started_at", passed.alias("passed"),
+                    F.col("ff.alias").alias("first_failure"), "failures",
+                    F.when(passed, meta).alias("meta"), F.when(passed, data).alias("data")))
+
+
+def _snapshot_parts(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> tuple[DataFrame, DataFrame]:
+    """The gate and the documents of every snapshot run (see ``snapshot_judged``)."""
+    j = snapshot_judged(spark, root, source)
+    gate = j.select("run_id", "passed", "first_failure", "failures")
+    docs = j.where(F.col("passed")).select("run_id", "meta", "data")
     return gate, docs
 
 
@@ -183,23 +191,21 @@ def snapshot_document(spark: SparkSession, root: str, source: str = DEFAULT_SOUR
 
 def snapshot_job(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """One row per snapshot run: the gate and, when it passed, the document."""
-    t = Tables(spark, root)
-    gate, docs = _snapshot_parts(spark, root, source)
-    return (_snapshot_runs(t).join(gate, "run_id", "left").join(docs, "run_id", "left")
+    return (snapshot_judged(spark, root, source)
             .select("run_id", "panel_id", "passed", "first_failure",
-                    F.when(F.col("passed"), F.col("meta.updated")).alias("updated"),
-                    F.when(F.col("passed"), F.col("data")).alias("data")))
+                    F.col("meta.updated").alias("updated"), "data"))
 
 
 def snapshot_publish_versions(spark: SparkSession, root: str) -> DataFrame:
     """Version numbers of passing snapshot runs per panel, and the current one."""
-    t = Tables(spark, root)
-    gate = _snapshot_parts(spark, root)[0].select("run_id", "passed")
-    return versions(_snapshot_runs(t).join(gate, "run_id", "left"))
+    return versions(snapshot_judged(spark, root))
+
 
+def versions(runs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Number passed runs per panel by (started_at, run_id) and mark the last as current.
 
-def versions(runs: DataFrame) -> DataFrame:
-    """Number passed runs per panel by (started_at, run_id) and mark the last as current."""
+    ``carry`` names further columns of ``runs`` to keep on each row.
+    """
     order = Window.partitionBy("panel_id").orderBy("started_at", "run_id")
     whole = Window.partitionBy("panel_id")
     passed = F.coalesce(F.col("passed"), F.lit(False))
@@ -208,15 +214,13 @@ def versions(runs: DataFrame) -> DataFrame:
     last = F.max(F.when(passed, key)).over(whole)
     return runs.select("run_id", "panel_id", "started_at", passed.alias("passed"),
                        F.when(passed, version).cast("int").alias("version"),
-                       F.coalesce(passed & (key == last), F.lit(False)).alias("current"))
+                       F.coalesce(passed & (key == last), F.lit(False)).alias("current"), *carry)
 
 
 def current_snapshot(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Per panel, the document of its current version."""
-    t = Tables(spark, root)
-    gate, docs = _snapshot_parts(spark, root, source)
-    v = versions(_snapshot_runs(t).join(gate.select("run_id", "passed"), "run_id", "left")).where("current")
-    return v.join(docs, "run_id").select("panel_id", "run_id", "version", "meta", "data")
+    v = versions(snapshot_judged(spark, root, source), carry=("meta", "data")).where("current")
+    return v.select("panel_id", "run_id", "version", "meta", "data")
 
 
 def run_failure_detail(spark: SparkSession, root: str) -> DataFrame:
