@@ -30,6 +30,25 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` 64-bit values from each position on. Where fewer are left it means nothing.
+
+    Hashes of runs of 1, 2, 4 and so on values are put together, so the work grows with the logarithm of ``size``.
+    """
+    def joined(left: np.ndarray, factor: int, right: np.ndarray, by: int) -> np.ndarray:
+        out = left * np.uint64(factor)
+        out[:max(0, len(out) - by)] += right[by:]
+        return out
+
+    out, done, power, width, factor = None, 0, values, 1, 0x9E3779B97F4A7C15
+    while width <= size:
+        if size & width:
+            out = power if out is None else joined(out, factor, power, done)
+            done += width
+        power, factor, width = joined(power, factor, power, width), factor * factor % 2**64, width * 2
+    return mix(out)
+
+
 def with_columns(schema: T.StructType, *fields: T.StructField) -> T.StructType:
     """``schema`` without the names of ``fields``, then ``fields``."""
     new = {f.name.lower() for f in fields}

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import mix, texts, with_columns, without
+from tidemark.llm.common import run_hashes, texts, with_columns, without
 
 WINDOW = 35
 #: Bytes of text in a group, and of text whose hashes meet in one task.
@@ -36,7 +36,6 @@ GROUP_BYTES, BUCKET_BYTES = 8_000_000, 12_000_000
 BLOCK, TWICE = np.uint64(1), np.uint64(2)
 #: Probes outnumber all else, so they keep 48 bits: a false anchor only adds windows to the second step.
 SHORT, FULL = np.uint64(0xFFFFFFFFFFFF0000), np.uint64(0xFFFFFFFFFFFFFFFC)
-_BASE = 0x9E3779B97F4A7C15
 _ENTRIES = "bucket int, group int, entries binary"
 _SHARED = "group int, hashes binary"
 
@@ -56,22 +55,7 @@ class _Words:
 
     def runs(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each position on; positions near the end of a text have none."""
-        out, done, power, width = None, 0, self.hashes, 1
-        factor = _BASE
-        while size >> width.bit_length() - 1:
-            if size & width:
-                out = power if out is None else _shifted(out, factor, power, done)
-                done += width
-            power = _shifted(power, factor, power, width)
-            factor, width = factor * factor % 2**64, width * 2
-        return mix(out)
-
-
-def _shifted(left: np.ndarray, factor: int, right: np.ndarray, by: int) -> np.ndarray:
-    """``left * factor``, plus ``right`` from ``by`` positions further on."""
-    out = left * np.uint64(factor)
-    out[:max(0, len(out) - by)] += right[by:]
-    return out
+        return run_hashes(self.hashes, size)
 
 
 def _packed(entries: np.ndarray) -> bytes:
