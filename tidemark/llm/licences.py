@@ -3,8 +3,8 @@
 Every line of a file is compared with the usual wordings of licence notices by the cosine of their TF-IDF vectors.
 A file without a notice of its own is under the licence of the nearest directory above it that has a licence file.
 
-All of it is joins and groupings over terms, lines and directories. Only lines that share a term with a notice are
-cut into terms, as all others have cosine 0.
+All of it is joins and groupings over terms, lines and directories. Only lines are compared that share enough terms
+with the notices to come near any of them.
 """
 
 from __future__ import annotations
@@ -49,13 +49,20 @@ def notices_found(files: DataFrame) -> DataFrame:
     vectors = [(licence, _terms(text)) for licence, text in NOTICES]
     known = sorted(set().union(*(v for _, v in vectors)))
     joined = F.lower(F.replace(F.col("line"), F.lit("CC BY"), F.lit("ccby")))
-    terms = (files.select("path", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    # Shared terms weigh no more than others, so a line in which too few are shared cannot reach the cosine.
+    others = F.size("terms") - F.size("shared")
+    hopeful = others <= F.size("shared") * F.size("shared") * (1 / MIN_COSINE**2 - 1)
+    lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("number", "line"))
              .where(joined.rlike(r"(?<![a-z0-9])(" + "|".join(known) + r")(?![a-z0-9])"))
-             .select("path", "number", F.explode(F.split(joined, "[^a-z0-9]+")).alias("term"))
-             .where((F.col("term") != "") & ~F.col("term").isin(*STOP))
-             .groupBy("path", "number", "term").agg(F.count("*").alias("n")).checkpoint())
+             .select("path", "number", F.filter(F.split(joined, "[^a-z0-9]+"), lambda t: (t != "") & ~t.isin(*STOP))
+                     .alias("terms"))
+             .withColumn("shared", F.filter("terms", lambda t: t.isin(*known)))
+             .select("path", "number", F.when(hopeful, F.col("terms")).alias("terms"),
+                     F.array_distinct("shared").alias("shared")).checkpoint())
+    terms = (lines.select("path", "number", F.explode("terms").alias("term"))
+             .groupBy("path", "number", "term").agg(F.count("*").alias("n")))
     n_lines = files.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 0
-    has = dict(terms.where(F.col("term").isin(*known)).groupBy("term").count().collect())  # at most the notices' terms
+    has = dict(lines.select(F.explode("shared").alias("term")).groupBy("term").count().collect())  # a few dozen terms
     weight = {t: math.log((n_lines + 1) / (has.get(t, 0) + 1)) + 1 for t in [*known, ""]}
     rows = []
     for i, (licence, v) in enumerate(vectors):
