@@ -6,6 +6,8 @@ checkpoints: they use the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,16 +37,19 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables, also set for ``DataFrame.checkpoint``.
 
-    Read from ``spark.checkpoint.dir``; raises when the cluster names none,
-    because a machine-local fallback would not survive a lost executor.
+    Read from ``spark.checkpoint.dir``. Where that is unset, a session on one machine gets a temporary folder,
+    and a cluster an error, because a machine-local folder would not survive a lost executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        root = tempfile.mkdtemp(prefix="tidemark-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
