@@ -9,12 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidemark.session import checkpoint_root
+
 #: The words of a text, as a Java regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared checkpoint folder, so that lost executors cost nothing."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def texts(table: pa.Table | pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The UTF-8 bytes of a string column; NULL gives an empty text.
 

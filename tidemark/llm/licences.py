@@ -16,6 +16,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import checkpoint
+
 #: Notices by SPDX licence id.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -52,13 +54,14 @@ def notices_found(files: DataFrame) -> DataFrame:
     # Shared terms weigh no more than others, so a line in which too few are shared cannot reach the cosine.
     others = F.size("terms") - F.size("shared")
     hopeful = others <= F.size("shared") * F.size("shared") * (1 / MIN_COSINE**2 - 1)
-    lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = checkpoint(
+        files.select("path", F.posexplode(F.split("text", "\n")).alias("number", "line"))
              .where(joined.rlike(r"(?<![a-z0-9])(" + "|".join(known) + r")(?![a-z0-9])"))
              .select("path", "number", F.filter(F.split(joined, "[^a-z0-9]+"), lambda t: (t != "") & ~t.isin(*STOP))
                      .alias("terms"))
              .withColumn("shared", F.filter("terms", lambda t: t.isin(*known)))
              .select("path", "number", F.when(hopeful, F.col("terms")).alias("terms"),
-                     F.array_distinct("shared").alias("shared")).checkpoint())
+                     F.array_distinct("shared").alias("shared")))
     terms = (lines.select("path", "number", F.explode("terms").alias("term"))
              .groupBy("path", "number", "term").agg(F.count("*").alias("n")))
     n_lines = files.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 0
@@ -88,7 +91,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
     like the licence, where there is neither. A directory with several licence files has the first licence id of
     theirs. Files without a path get no licence.
     """
-    found = notices_found(files).checkpoint()
+    found = checkpoint(notices_found(files))
     folder = F.regexp_replace("path", "[^/]*$", "")
     owners = (found.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above"))
               .agg(F.min("licence").alias("inherited")))

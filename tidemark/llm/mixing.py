@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD
+from tidemark.llm.common import WORD, checkpoint
 
 #: No source is taken more often than this.
 MAX_REPEATS = 3
@@ -64,9 +64,10 @@ def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     the input is partitioned.
     """
     draw = F.xxhash64("doc_id", F.lit(seed))
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    sized = checkpoint(docs.select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
                         .alias("size"), draw.alias("draw"),
-                        F.pmod(F.shiftright(draw, 40), F.lit(SLICES)).alias("slice")).checkpoint()
+                        F.pmod(F.shiftright(draw, 40), F.lit(SLICES)).alias("slice")))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     by_source = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("s"), F.col("slice").alias("i"),
@@ -76,12 +77,13 @@ def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     slices = slices.join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("source")
     in_slice = Window.partitionBy("source", "slice").orderBy("draw", "doc_id", "size")
     fit = F.floor((F.col("target") - F.col("end")) / F.col("source_size")) + 1
-    placed = (sized.withColumn("end", F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    placed = checkpoint(
+        sized.withColumn("end", F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
               .join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("i")))
               .withColumn("end", F.col("end") + F.col("before"))
               .withColumn("copies", F.when(F.col("target") > 0, F.greatest(F.lit(0), F.least(F.lit(MAX_REPEATS), fit)))
                           .otherwise(0).cast("int"))
-              .select("doc_id", "source", "size", "source_size", "target", "tilt", "end", "copies").checkpoint())
+              .select("doc_id", "source", "size", "source_size", "target", "tilt", "end", "copies"))
 
     missing = placed.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing")).withColumnRenamed("source", "s")

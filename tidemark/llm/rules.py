@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import run_hashes, texts, with_columns, without
+from tidemark.llm.common import checkpoint, run_hashes, texts, with_columns, without
 
 MIN_WORDS = 20
 #: Largest part of the words, in percent, that may lie in repeated windows of REPEAT_WINDOW words.
@@ -93,7 +93,7 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
 
     A document is kept when neither it nor its host fails. Documents without a host (NULL) are judged as one host.
     """
-    measured = measure(without(docs, "host_rate", "kept")).checkpoint()
+    measured = checkpoint(measure(without(docs, "host_rate", "kept")))
     hosts = measured.groupBy(F.col(host).alias("__host")).agg(
         F.count("*").alias("n"), F.sum(F.col("base_failed").cast("int")).alias("failed"))
     rates = hosts.select("__host", expected_rate(hosts).alias("host_rate"))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import texts, whole_runs
+from tidemark.llm.common import checkpoint, texts, whole_runs
 from tidemark.llm.components import connected_components
 
 MAX_BITS = 4
@@ -169,8 +169,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS)
     gets the component of its fingerprint and never names one. Equal fingerprints are reduced to one before
     the search, so groups of exact copies cost nothing, and no step emits all pairs of a group.
     """
-    prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first")).checkpoint()
+    prints = checkpoint(fingerprints(docs, shingle))
+    distinct = checkpoint(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")))
     named = distinct.where("first IS NOT NULL")
     links = fingerprint_links(named, max_bits)
     edges = (links.join(named.select(F.col("simhash").alias("a"), F.col("first").alias("x")), "a")
