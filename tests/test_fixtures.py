@@ -42,6 +42,10 @@ CASES = [
     (200, _body(G, '{"date":"2024-01-02","value":2.50}'), [1.5, 2.5], "ok", [1.5, 2.5]),
     (200, '{"observations":"x"}', [], "missing_observations", []),
     (200, None, [], "bad_json", []),
+    (200, " ", [], "bad_json", []),
+    (200, _body(G) + " trailing", [], "bad_json", []),
+    (200, _body(G) + _body(G), [], "bad_json", []),
+    (200, _body(G).replace('"', "'"), [], "bad_json", []),
 ]
 
 
@@ -79,7 +83,7 @@ def test_landing_keeps_raw_text_and_quarantines_the_rest(spark):
     assert by_id[16] == [(0, "2024-01-01", "1.5"), (1, "2024-01-02", "2.5")]
     rejected = {r["payload_id"]: r["verdict"] for r in P.quarantine(df).collect()}
     assert rejected == {10: "empty", 11: "missing_observations", 12: "bad_json", 13: "http_error",
-                        17: "missing_observations", 18: "bad_json"}
+                        17: "missing_observations", **dict.fromkeys(range(18, 23), "bad_json")}
 
 
 def test_alignment(spark):

@@ -1,13 +1,17 @@
 """Publishing jobs: idempotent landing, vintage merges, index records and snapshot versions."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import feed, ingest, jobs, runs
 from tidemark.sinks import publish
 from tidemark.sinks.batches import read_table
+from tidemark.sources.tables import TONE_RECORDS_SCHEMA
+from tidemark.streaming import jobs as live
 from tests.compare import assert_same, spark_rows
 
 
@@ -46,9 +50,52 @@ def test_index_rerun_replaces_published_records(spark, scratch, small_root):
     assert report.count() == runs.index_job(spark, small_root).select("run_id").distinct().count()
     first = publish.published_index(spark, out).count()
     jobs.run_index_job(spark, small_root, out, batch_id="b1")
+    jobs.run_index_job(spark, small_root, out)
     assert publish.published_index(spark, out).count() == first
 
 
+def _stopped_at(monkeypatch, table):
+    """Makes writing ``table`` fail once, as if the job had been stopped just before it."""
+    write = publish.write_batch
+
+    def failing(df, root, *args, **kwargs):
+        if root.endswith(table):
+            monkeypatch.setattr(publish, "write_batch", write)
+            raise InterruptedError
+        return write(df, root, *args, **kwargs)
+
+    monkeypatch.setattr(publish, "write_batch", failing)
+
+
+@pytest.mark.parametrize("batch_id", ["b1", None])
+def test_interrupted_publishing_is_made_good(spark, scratch, small_root, monkeypatch, batch_id):
+    expected = runs.current_snapshot(spark, small_root).count()
+    records = runs.index_job(spark, small_root).count()
+    for table, job in (("/runs", jobs.run_index_job), ("/versions", jobs.run_snapshot_job)):
+        out = _out(scratch)
+        _stopped_at(monkeypatch, table)
+        if job is jobs.run_index_job or expected:
+            with pytest.raises(InterruptedError):
+                job(spark, small_root, out, batch_id=batch_id)
+            job(spark, small_root, out, batch_id=batch_id)
+        if job is jobs.run_index_job:
+            assert publish.published_index(spark, out).count() <= records
+            assert publish.published_index(spark, out).count() > 0
+        elif expected:
+            schema = runs.current_snapshot(spark, small_root).select("run_id", "meta", "data").schema
+            assert publish.current_documents(spark, out, schema).count() == expected
+
+
+def test_late_and_future_news_all_count(spark, scratch):
+    """Made-up news records: one dated a year ahead arrives first."""
+    base = _out(scratch)
+    days = [dt.datetime(2026, 6, 1), dt.datetime(2025, 6, 1), dt.datetime(2025, 1, 1)]
+    for i, day in enumerate(days):
+        spark.createDataFrame([(i, 1, day, day, "a", "u", "ECON_A", 2.0, 1)], TONE_RECORDS_SCHEMA).write.parquet(f"{base}/in/{i}")
+        live.tone_daily_stream(spark, f"{base}/in/*", f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert live.daily_tone_table(spark, f"{base}/out").count() == 3
+
+
 def test_snapshot_versions_publish_once(spark, scratch, root):
     out = _out(scratch)
     result = jobs.run_snapshot_job(spark, root, out)
@@ -60,8 +107,8 @@ def test_snapshot_versions_publish_once(spark, scratch, root):
     current = publish.current_documents(spark, out, schema)
     expected = runs.current_snapshot(spark, root)
     if passed:
-        got = {r["panel_id"]: r["run_id"] for r in current.collect()}
-        want = {r["panel_id"]: r["run_id"] for r in expected.collect()}
+        got = {r["panel_id"]: (r["run_id"], r["version"], r["data"]) for r in current.collect()}
+        want = {r["panel_id"]: (r["run_id"], r["version"], r["data"]) for r in expected.collect()}
         assert got == want
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import iso_date
 from tidemark.functions.numeric import is_numeric_text, numeric_value, usable_number
-from tidemark.operators.joins import sized_broadcast
 from tidemark.sources.payloads import parse_bodies
 
 VERDICTS = ("http_error", "bad_json", "missing_observations", "malformed_record", "empty", "ok")
@@ -101,7 +100,7 @@ def judge(checks: DataFrame, windows: DataFrame | None) -> DataFrame:
     ``windows=None`` there is no lookback.
     """
     if windows is not None:
-        checks = checks.join(sized_broadcast(windows), "run_id", "left")
+        checks = checks.join(windows, "run_id", "left")
     else:
         checks = (checks.withColumn("window_start", F.lit(None).cast("date"))
                   .withColumn("window_end", F.lit(None).cast("date")))

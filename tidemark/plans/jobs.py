@@ -46,18 +46,20 @@ def landed_records(spark: SparkSession, out: str) -> DataFrame | None:
     return None if t is None else t.drop("batch", "attempt")
 
 
-def merge_observations(obs: DataFrame, store: str, batch_id: str | None = None) -> bool:
+def merge_observations(obs: DataFrame, store: str, batch_id: str | None = None, compare: bool = True) -> bool:
     """Merge a slice of the vintage feed into the persistent store at ``store``.
 
     The store keeps one row per key and vintage (the row loaded last), as
     an append-only set of committed batches; the current table is derived
     on read. Only rows that change some vintage are written, so merging the
     same input again writes nothing. Rows without obs_date go to quarantine.
+    With ``compare=False`` the slice is added without reading the store, as
+    suits a stream: known vintages are then stored again, which readers undo.
     """
     spark = obs.sparkSession
     batch_id = batch_id or new_batch_id()
     rows = V.vintage_rows(obs)
-    existing = read_table(spark, f"{store}/vintages")
+    existing = read_table(spark, f"{store}/vintages") if compare else None
     if existing is not None:
         old = (V.vintage_rows(existing.drop("batch", "attempt"), prepartitioned=False)
                .select(*V.KEY, "realtime_start", F.struct("loaded_at", "value").alias("old")))
@@ -69,6 +71,9 @@ def merge_observations(obs: DataFrame, store: str, batch_id: str | None = None)
     if rows.limit(1).count():
         wrote = write_batch(rows, f"{store}/vintages", batch_id)
     bad = V.undated(obs)
+    known = read_table(spark, f"{store}/quarantine") if compare else None
+    if known is not None:
+        bad = bad.subtract(known.select(bad.columns))
     if bad.limit(1).count():
         write_batch(bad, f"{store}/quarantine", batch_id)
     rows.unpersist()

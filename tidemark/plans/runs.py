@@ -17,7 +17,6 @@ from tidemark.operators import align as A
 from tidemark.operators import payloads as P
 from tidemark.operators import stats as S
 from tidemark.operators import tone as N
-from tidemark.operators.joins import sized_broadcast
 from tidemark.plans.index import BATCH
 from tidemark.plans.ingest import CLEAN_LENIENT_SQL, CLEAN_STRICT_SQL, PAYLOAD_VERDICTS_SQL
 from tidemark.plans.sql_common import DAILY_TONE_CTE, all_present, fill_cols, iso, pivot_cols, year_back
@@ -68,12 +67,10 @@ def index_runs_scored(spark: SparkSession, root: str, batch_size: int | None = B
     runs = t.fetch_runs.where(F.col("job") == "index").select("run_id", "panel_id", "as_of", "started_at")
     feed_ids = [s.series_id for s in cat.feed_index_series]
     pay = read_payloads(spark, table_path(root, "payloads")).where(F.col("series_id").isin(*feed_ids))
-    pay = pay.join(sized_broadcast(runs.select("run_id")), "run_id", "left_semi")
     latest = P.latest_payloads(pay.select("payload_id", "run_id", "series_id", "fetched_at", "status"))
-    chosen = pay.join(sized_broadcast(latest.select("payload_id")), "payload_id", "left_semi")
-    lenient = P.clean_lenient(chosen, carry=("run_id",))
     windows = runs.select("run_id", "panel_id", "as_of")
-    feed = lenient.join(sized_broadcast(windows), "run_id")
+    chosen = latest.select("payload_id", "run_id").join(windows, "run_id").drop("run_id")
+    feed = P.clean_lenient(pay, carry=("run_id",)).join(chosen, "payload_id")
     run_days = windows.select("run_id", "panel_id", "as_of",
                               F.explode(F.sequence(year_start(F.col("as_of")), F.col("as_of"))).alias("date"))
     daily = N.daily_tone(t.tone_records).where(F.col("tone").isNotNull())
@@ -120,59 +117,64 @@ def judged_payloads(spark: SparkSession, root: str, job: str | None = None) -> D
     t = Tables(spark, root)
     runs = t.fetch_runs if job is None else t.fetch_runs.where(F.col("job") == job)
     pay = read_payloads(spark, table_path(root, "payloads"))
+    checks = P.payload_checks(pay)
     if job is not None:
-        pay = pay.join(sized_broadcast(runs.select("run_id")), "run_id", "left_semi")
-    return P.judge(P.payload_checks(pay), P.run_windows(runs))
+        checks = checks.join(runs.select("run_id"), "run_id", "left_semi")
+    return P.judge(checks, P.run_windows(runs))
 
 
 def _snapshot_runs(t: Tables) -> DataFrame:
     return t.fetch_runs.where(F.col("job") == "snapshot").select("run_id", "panel_id", "as_of", "started_at")
 
 
-def snapshot_judged(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """One row per snapshot run: its gate and, when it passed, its document.
-
-    The last fetched payload of each (run, series) carries both its verdict
-    and its strictly cleaned records, so the gate and the document come
-    from one aggregation; the catalog grid and the per-run map are bounded
-    by the number of snapshot series. Queries that need both read this one
-    frame, so the payload bodies are scanned and parsed once.
-    """
+def _snapshot_series(spark: SparkSession, root: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Snapshot runs, and per run and snapshot series the ``fields`` of its last fetched payload."""
     t = Tables(spark, root)
-    cat = Catalog(t.indicator_catalog)
-    runs = _snapshot_runs(t)
-    judged = judged_payloads(spark, root, "snapshot")
-    latest = _latest(judged, ["payload_id", "verdict", "strict_records", "window_start", "window_end"])
-    grid = _series_grid(runs.withColumn("job", F.lit("snapshot")), {"snapshot": cat.snapshot_series})
-    j = grid.join(latest, ["run_id", "series_id"], "left")
-    failing = F.coalesce(F.col("verdict") != "ok", F.lit(True))
     start, end = F.col("window_start"), F.col("window_end")
     series = F.transform(F.filter("strict_records", lambda r: P._in_window(r, start, end)),
                          lambda r: F.struct(r["d"].alias("d"), r["v"].alias("v")))
-    per_run = (j.groupBy("run_id")
-               .agg(F.count_if(failing).cast("int").alias("failures"),
-                    F.min(F.when(failing, F.struct("position", "alias"))).alias("ff"),
-                    F.array_sort(F.collect_list(F.struct("position", "alias", series.alias("series")))).alias("e")))
+    judged = judged_payloads(spark, root, "snapshot").withColumn("series", series)
+    runs = _snapshot_runs(t)
+    grid = _series_grid(runs.withColumn("job", F.lit("snapshot")),
+                        {"snapshot": Catalog(t.indicator_catalog).snapshot_series})
+    return runs, grid.join(_latest(judged, fields), ["run_id", "series_id"], "left")
+
+
+def _gate_columns() -> list[Column]:
+    """Over a run's series: how many failed, and the first of them in catalog order."""
+    failing = F.coalesce(F.col("verdict") != "ok", F.lit(True))
+    return [F.count_if(failing).cast("int").alias("failures"),
+            F.min(F.when(failing, F.struct("position", "alias")))["alias"].alias("first_failure")]
+
+
+def snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
+    """One row per snapshot run: whether every series arrived and passed. Moves verdicts only, no records."""
+    runs, series = _snapshot_series(spark, root, ["payload_id", "verdict"])
+    return (runs.join(series.groupBy("run_id").agg(*_gate_columns()), "run_id", "left")
+            .select("run_id", "panel_id", "started_at", (F.col("failures") == 0).alias("passed"), "first_failure",
+                    "failures"))
+
+
+def snapshot_judged(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """One row per snapshot run: its gate and, when it passed, its document.
+
+    The last fetched payload of each (run, series) carries both its verdict and its records inside the run's
+    window, so the gate and the document come from one aggregation and the bodies are parsed once.
+    """
+    runs, series = _snapshot_series(spark, root, ["payload_id", "verdict", "series"])
+    per_run = series.groupBy("run_id").agg(
+        *_gate_columns(), F.array_sort(F.collect_list(F.struct("position", "alias", "series"))).alias("e"))
     passed = F.col("failures") == 0
     data = F.map_from_entries(F.transform("e", lambda x: F.struct(x["alias"], x["series"])))
     meta = F.struct(utc_stamp_text("started_at").alias("updated"), F.lit(source).alias("source"))
     return (runs.join(per_run, "run_id", "left")
-            .select("run_id", "panel_id", "started_at", passed.alias("passed"),
-                    F.col("ff.alias").alias("first_failure"), "failures",
+            .select("run_id", "panel_id", "started_at", passed.alias("passed"), "first_failure", "failures",
                     F.when(passed, meta).alias("meta"), F.when(passed, data).alias("data")))
 
 
-def _snapshot_parts(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> tuple[DataFrame, DataFrame]:
-    """The gate and the documents of every snapshot run (see ``snapshot_judged``)."""
-    j = snapshot_judged(spark, root, source)
-    gate = j.select("run_id", "passed", "first_failure", "failures")
-    docs = j.where(F.col("passed")).select("run_id", "meta", "data")
-    return gate, docs
-
-
 def completeness_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot run: did every snapshot series arrive and pass, and the first failure."""
-    return _snapshot_parts(spark, root)[0]
+    return snapshot_gate(spark, root).select("run_id", "passed", "first_failure", "failures")
 
 
 def nest_series(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +188,7 @@ def nest_series(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_document(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The snapshot document of every passing run: meta stamp plus alias-to-series map."""
-    return _snapshot_parts(spark, root, source)[1]
+    return snapshot_judged(spark, root, source).where("passed").select("run_id", "meta", "data")
 
 
 def snapshot_job(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -198,7 +200,7 @@ def snapshot_job(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -
 
 def snapshot_publish_versions(spark: SparkSession, root: str) -> DataFrame:
     """Version numbers of passing snapshot runs per panel, and the current one."""
-    return versions(snapshot_judged(spark, root))
+    return versions(snapshot_gate(spark, root))
 
 
 def versions(runs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -219,8 +221,10 @@ def versions(runs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def current_snapshot(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Per panel, the document of its current version."""
-    v = versions(snapshot_judged(spark, root, source), carry=("meta", "data")).where("current")
-    return v.select("panel_id", "run_id", "version", "meta", "data")
+    newest = F.max_by(F.struct("run_id", "meta", "data"), F.struct("started_at", "run_id"))
+    return (snapshot_judged(spark, root, source).where("passed").groupBy("panel_id")
+            .agg(newest.alias("r"), F.count("*").cast("int").alias("version"))
+            .select("panel_id", "r.run_id", "version", "r.meta", "r.data"))
 
 
 def run_failure_detail(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import sized_broadcast
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -81,6 +79,4 @@ def read_table(spark: SparkSession, root: str, schema=None, fmt: str = "parquet"
     data = (reader.load(f"{root}/data")
             .withColumn("batch", F.col("batch").cast("string"))
             .withColumn("attempt", F.col("attempt").cast("string")))
-    # One marker per committed batch: small for a table, but a long-running
-    # stream keeps adding batches, so the broadcast is size-checked.
-    return data.join(sized_broadcast(marks), ["batch", "attempt"], "left_semi")
+    return data.join(marks, ["batch", "attempt"], "left_semi")

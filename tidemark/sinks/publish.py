@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sinks.batches import new_batch_id, read_table, write_batch
@@ -35,22 +35,25 @@ def publish_index_runs(records: DataFrame, runs: DataFrame, root: str, batch_id:
     batch_id = batch_id or new_batch_id()
     wrote = write_batch(records.select("run_id", "record"), f"{root}/records", batch_id, fmt="text",
                         partition_by=["run_id"])
-    if wrote:
-        write_batch(runs.join(records.select("run_id").distinct(), "run_id", "left_semi")
-                    .select("run_id", "panel_id", "as_of", "started_at"), f"{root}/runs", batch_id)
-    return wrote
+    # Each write happens once per batch, so a retry after a stop between them adds only what is missing.
+    return write_batch(runs.join(records.select("run_id").distinct(), "run_id", "left_semi")
+                       .select("run_id", "panel_id", "as_of", "started_at"), f"{root}/runs", batch_id) or wrote
 
 
 def published_index(spark: SparkSession, root: str) -> DataFrame | None:
-    """Published records readers should see: per panel and as_of, the latest run's records."""
+    """Published records readers should see: per panel and as_of, the latest run's records.
+
+    A run published again has its records in several batches, of which one counts.
+    """
     runs = read_table(spark, f"{root}/runs")
     recs = read_table(spark, f"{root}/records", fmt="text")
     if runs is None or recs is None:
         return None
     latest = (runs.groupBy("panel_id", "as_of")
-              .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id")))
+              .agg(F.max(F.struct("started_at", "run_id", "batch")).alias("r"))
+              .select("panel_id", "as_of", "r.run_id", "r.batch"))
     return (recs.withColumnRenamed("value", "record")
-            .join(latest, "run_id")
+            .join(latest, ["run_id", "batch"])
             .select("panel_id", "as_of", "run_id", "record"))
 
 
@@ -82,20 +85,15 @@ def current_documents(spark: SparkSession, root: str, schema) -> DataFrame | Non
     index = read_table(spark, f"{root}/versions")
     if index is None:
         return None
-    newest = index.groupBy("panel_id").agg(F.max("version").alias("version"))
+    # The index names the batch that holds a version's document; what an interrupted write left is not seen.
+    newest = (index.groupBy("panel_id").agg(F.max(F.struct("version", "batch")).alias("v"))
+              .select("panel_id", "v.version", "v.batch"))
     docs = read_table(spark, f"{root}/documents", schema=schema, fmt="json")
-    return docs.join(newest, ["panel_id", "version"]).drop("batch", "attempt")
+    return docs.join(newest, ["panel_id", "version", "batch"]).drop("batch", "attempt")
 
 
 def land_payloads(records: DataFrame, rejected: DataFrame, root: str, batch_id: str) -> bool:
     """Write landed records partitioned by series and their quarantine, once per batch id."""
     wrote = write_batch(records, f"{root}/records", batch_id, partition_by=["series_id"])
-    if wrote:
-        write_batch(rejected, f"{root}/quarantine", batch_id)
-    return wrote
-
+    return write_batch(rejected, f"{root}/quarantine", batch_id) or wrote
 
-def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_seq") -> DataFrame:
-    """Rows of each key from its greatest ``order`` value (the newest changelog entry)."""
-    w = Window.partitionBy(*keys)
-    return df.where(F.col(order) == F.max(order).over(w))

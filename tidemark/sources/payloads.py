@@ -25,8 +25,15 @@ BODY_SCHEMA = T.StructType([
         T.StructField("date", T.VariantType()),
         T.StructField("value", T.VariantType()),
     ]))),
+])
+
+# A body is read as the only element of an array, so text after it makes the whole invalid.
+_WRAPPED_SCHEMA = T.StructType([
+    T.StructField("bodies", T.ArrayType(BODY_SCHEMA)),
     T.StructField(CORRUPT, T.StringType()),
 ])
+_STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
 
 # Declared schema of one parsed observation record.
 RECORD_SCHEMA = T.StructType([
@@ -52,18 +59,9 @@ _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """The payload table (Parquet) with its declared column types.
-
-    Parsing bodies is the CPU-heavy step. A table stored in fewer splits
-    than the cluster has cores is spread round-robin first; a table read in
-    many splits, as any large one is, is used as it is.
-    """
+    """The payload table (Parquet) with its declared column types."""
     df = spark.read.parquet(path)
-    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields])
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields])
 
 
 def read_response_files(spark: SparkSession, root: str) -> DataFrame:
@@ -157,17 +155,20 @@ def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
     is not an array) are parsed a second time, as VARIANT, to tell those
     cases apart.
     """
-    parsed = F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    df = payloads.withColumn("_parsed", parsed)
-    corrupt = F.col(f"_parsed.{CORRUPT}").isNotNull()
-    loose = F.try_parse_json(F.col(body))
-    json_valid = F.col(body).isNotNull() & (~corrupt | loose.isNotNull())
+    parsed = F.from_json(F.concat(F.lit('{"bodies":['), F.col(body), F.lit("]}")), _WRAPPED_SCHEMA, _STRICT_JSON)
+    df = (payloads.withColumn("_wrapped", parsed)
+          .withColumn("_parsed", F.try_element_at("_wrapped.bodies", F.lit(1))))
+    typed = F.col(f"_wrapped.{CORRUPT}").isNull() & F.coalesce(F.size("_wrapped.bodies") == 1, F.lit(False))
+    several = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    loose = F.when(F.size(F.try_variant_get(several, "$", "array<variant>")) == 1,
+                   F.try_variant_get(several, "$[0]", "variant"))
+    json_valid = F.col(body).isNotNull() & (typed | loose.isNotNull())
     loose_obs = F.when(F.schema_of_variant(loose).startswith("OBJECT"),
                        F.try_variant_get(loose, "$.observations", "array<variant>"))
     records = (F.when(F.col(body).isNull(), F.lit(None))
-               .when(~corrupt, F.transform(F.col("_parsed.observations"), _typed_record))
+               .when(typed, F.transform(F.col("_parsed.observations"), _typed_record))
                .otherwise(F.transform(loose_obs, _variant_record)))
     count = F.col("_parsed.count")
-    declared = F.when(~corrupt & F.schema_of_variant(count).isin(*_INTEGER_TYPES),
+    declared = F.when(typed & F.schema_of_variant(count).isin(*_INTEGER_TYPES),
                       F.try_variant_get(count, "$", "bigint"))
-    return evaluate_once(df, json_valid=json_valid, declared_count=declared, records=records).drop("_parsed")
+    return evaluate_once(df, json_valid=json_valid, declared_count=declared, records=records).drop("_parsed", "_wrapped")

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.dates import utc_date
 from tidemark.functions.params import as_date
-from tidemark.functions.themes import is_economic
 from tidemark.operators import align as A
 from tidemark.operators import payloads as P
 from tidemark.operators import stats as S
@@ -20,8 +18,6 @@ from tidemark.sinks.batches import read_table, write_batch
 from tidemark.sources.catalog import Catalog
 from tidemark.sources.tables import OBSERVATIONS_SCHEMA, PAYLOADS_SCHEMA, TONE_RECORDS_SCHEMA
 
-DEFAULT_LATENESS = "32 days"
-
 
 def epoch_batch(epoch_id: int) -> str:
     """Batch id of a micro-batch: stable across restarts, textual as a partition value."""
@@ -53,7 +49,7 @@ def observations_upsert_stream(spark: SparkSession, source: str, store: str, che
     stream = _read(spark, source, OBSERVATIONS_SCHEMA, max_files)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_observations(batch, store, epoch_batch(epoch_id))
+        merge_observations(batch, store, epoch_batch(epoch_id), compare=False)
 
     return _start(stream, merge, checkpoint, available_now)
 
@@ -66,43 +62,28 @@ def current_table(spark: SparkSession, store: str) -> DataFrame | None:
 # -- daily tone ----------------------------------------------------------------
 
 def tone_daily_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      lateness: str = DEFAULT_LATENESS, max_files: int | None = 1,
-                      available_now: bool = True) -> StreamingQuery:
-    """Daily volume-weighted economic tone per panel, updated as records arrive.
-
-    Copies of a record are dropped in a state store bounded by the
-    publication-time watermark (``lateness`` behind the newest record),
-    which keeps every record that arrives within that lateness. The daily
-    sums live in checkpointed aggregation state; each epoch appends the
-    days it changed, and ``daily_tone_table`` reads the newest value of
-    every day.
+                      max_files: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Store economic news records as they arrive; ``daily_tone_table`` derives the daily tone.
+
+    However late a record comes, it counts: nothing depends on a watermark, so a record dated in the future
+    cannot push others out. Copies are dropped on reading.
     """
-    both = F.col("tone").isNotNull() & F.col("volume").isNotNull()
-    stream = (_read(spark, source, TONE_RECORDS_SCHEMA, max_files)
-              .where(is_economic("themes"))
-              .withWatermark("published_at", lateness)
-              .dropDuplicatesWithinWatermark(["record_id"])
-              .select("panel_id", utc_date("published_at").alias("date"),
-                      F.when(both, F.col("tone") * F.col("volume")).alias("tv"),
-                      F.when(both, F.col("volume")).alias("vol"))
-              .groupBy("panel_id", "date")
-              .agg(F.sum("tv").alias("tv"), F.sum("vol").alias("vol"), F.count(F.lit(1)).alias("records")))
+    stream = _read(spark, source, TONE_RECORDS_SCHEMA, max_files)
 
-    def emit(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select("panel_id", "date", N.tone_from_sums(F.col("tv"), F.col("vol")).alias("tone"),
-                            "records", F.lit(epoch_id).cast("long").alias("seq"))
-        write_batch(rows, out, epoch_batch(epoch_id))
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        write_batch(N.economic_records(batch), out, epoch_batch(epoch_id))
 
-    return _start(stream, emit, checkpoint, available_now, mode="update")
+    return _start(stream, store, checkpoint, available_now)
 
 
 def daily_tone_table(spark: SparkSession, out: str) -> DataFrame | None:
-    """The newest emitted value of every (panel, day)."""
+    """Volume-weighted tone and number of distinct economic records per panel and day."""
     t = read_table(spark, out)
     if t is None:
         return None
-    pick = F.max_by(F.struct("tone", "records"), "seq")
-    return t.groupBy("panel_id", "date").agg(pick.alias("r")).select("panel_id", "date", "r.tone", "r.records")
+    return (t.groupBy("panel_id", "date", "record_id").agg(F.max("tv").alias("tv"), F.max("vol").alias("vol"))
+            .groupBy("panel_id", "date").agg(F.sum("tv").alias("tv"), F.sum("vol").alias("vol"), F.count("*").alias("records"))
+            .select("panel_id", "date", N.tone_from_sums(F.col("tv"), F.col("vol")).alias("tone"), "records"))
 
 
 # -- payload verdicts ------------------------------------------------------------
@@ -161,7 +142,7 @@ def index_refresh_stream(spark: SparkSession, obs_source: str, tone_source: str,
         batch = batch.persist()
         o = batch.where(F.col("kind") == "obs").select(*[c.split()[0] for c in OBSERVATIONS_SCHEMA.split(", ")])
         t = batch.where(F.col("kind") == "tone").select(*[c.split()[0] for c in TONE_RECORDS_SCHEMA.split(", ")])
-        merge_observations(o, f"{out}/store", bid)
+        merge_observations(o, f"{out}/store", bid, compare=False)
         write_batch(N.economic_records(t), f"{out}/news", bid)
         touched = batch.select("panel_id").distinct()
         current = current_from_store(spark, f"{out}/store")
