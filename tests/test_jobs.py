@@ -121,3 +121,14 @@ def test_panel_records_round_trip(spark, scratch, small_root):
     back = publish.read_panel_records(spark, out)
     assert sorted((r["panel_id"], r["record"]) for r in back.collect()) == \
         sorted((r["panel_id"], r["record"]) for r in recs.collect())
+
+
+def test_readers_see_the_last_run_of_each_day(spark, small_root):
+    seen = jobs.index_records_published(spark, small_root)
+    index_runs = spark.read.parquet(f"{small_root}/fetch_runs.parquet")
+    rows = runs.index_job(spark, small_root).join(index_runs.select("run_id", "as_of", "started_at"), "run_id").toPandas()
+    last = rows.sort_values(["started_at", "run_id"]).groupby(["panel_id", "as_of"])["run_id"].transform("last")
+    expected = rows[rows["run_id"] == last]
+    got = seen.toPandas()
+    key = ["panel_id", "as_of", "date", "run_id"]
+    assert sorted(map(tuple, got[key].values)) == sorted(map(tuple, expected[key].values))

@@ -36,3 +36,13 @@ def test_index_job_matches_brute_force(spark, root):
         score, pcs, _, _ = R.composite(g[feats].to_numpy(dtype=float), 2, 30)
         assert np.allclose(mine["score"].to_numpy(dtype=float), score, atol=1e-6, equal_nan=True)
         assert np.allclose(mine["pc1"].to_numpy(dtype=float), pcs[:, 0], atol=1e-6, equal_nan=True)
+
+
+def test_liquidity_carries_values_forward(spark):
+    """Made-up snapshot of one panel."""
+    data = """map('ASSETS', array(struct('2024-01-01' AS d, 7000000D AS v)), 'TGA', array(struct('2024-01-01' AS d, 500000D AS v)),
+        'REPO', array(struct('2024-01-02' AS d, 200D AS v), struct('2024-01-02' AS d, 300D AS v), struct('soon' AS d, 9D AS v)),
+        'BAA', array(struct('2024-01-01' AS d, 6.1D AS v), struct('2024-01-03' AS d, double('NaN') AS v)),
+        'Y10', array(struct('2024-01-02' AS d, 4.2D AS v), struct('2024-01-04' AS d, 4.1D AS v)))"""
+    found = runs.liquidity(spark.sql(f"SELECT 1L AS panel_id, {data} AS data")).orderBy("date").collect()
+    assert [(r.date.day, round(r.net_liquidity, 6), round(r.credit_spread, 6)) for r in found] == [(2, 6200, 1.9), (4, 6200, 2.0)]

@@ -14,6 +14,7 @@ from tidemark.operators import payloads as P
 from tidemark.operators import vintages as V
 from tidemark.plans import index as I
 from tidemark.plans import runs as R
+from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sinks import publish as S
 from tidemark.sinks.batches import new_batch_id, read_table, write_batch
 from tidemark.sources.payloads import read_payloads
@@ -92,19 +93,36 @@ def run_index_job(spark: SparkSession, root: str, out: str, batch_size: int | No
                   batch_id: str | None = None) -> DataFrame:
     """Score every index run, publish its records and return each run's report line."""
     t = Tables(spark, root)
-    scored = R.index_runs_scored(spark, root, batch_size).persist()
+    checkpoint_root(spark)
+    scored = R.index_runs_scored(spark, root, batch_size).checkpoint()
     runs = t.fetch_runs.where(F.col("job") == "index").select("run_id", "panel_id", "as_of", "started_at")
     S.publish_index_runs(I.records(scored, keys=("run_id",)), runs, out, batch_id or new_batch_id())
     report = I.report(I.latest_rows(scored, keys=("run_id", "panel_id")), keys=("run_id", "panel_id"))
     return report
 
 
+def index_records_published(spark: SparkSession, root: str) -> DataFrame:
+    """What readers see after every index run was published, and then published again.
+
+    One row per panel, as_of and date. Of runs with the same panel and as_of the one started last counts, as a whole.
+    """
+    out = scratch_path(spark, "published")
+    for _ in range(2):
+        run_index_job(spark, root, out)
+    record = F.from_json("record", "date BIGINT, score DOUBLE, pc1 DOUBLE, pc2 DOUBLE")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), (F.col("r.date") / 86_400_000).cast("int"))
+    return (S.published_index(spark, out).withColumn("r", record)
+            .select("panel_id", "as_of", day.alias("date"), "run_id", "r.score", "r.pc1", "r.pc2"))
+
+
 def run_snapshot_job(spark: SparkSession, root: str, out: str, source: str = R.DEFAULT_SOURCE,
                      batch_id: str | None = None) -> DataFrame:
     """Gate every snapshot run, publish new versions of passing runs, return the job rows."""
     # One judged frame feeds the versions, the published documents and the
     # returned rows, so the payload bodies are parsed once.
-    judged = R.versions(R.snapshot_judged(spark, root, source), carry=("first_failure", "meta", "data")).persist()
+    checkpoint_root(spark)
+    judged = R.snapshot_judged(spark, root, source).checkpoint()
+    judged = judged.join(R.versions(judged).select("run_id", "version"), "run_id")
     docs = judged.where("passed").select("run_id", "panel_id", "version", "meta", "data")
     S.publish_snapshots(docs, out, batch_id)
     return judged.select("run_id", "panel_id", "passed", "first_failure",

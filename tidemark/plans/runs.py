@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import utc_stamp_text
+from tidemark.functions.dates import iso_date, utc_stamp_text
 from tidemark.functions.params import year_start
 from tidemark.operators import align as A
 from tidemark.operators import payloads as P
@@ -227,6 +227,31 @@ def current_snapshot(spark: SparkSession, root: str, source: str = DEFAULT_SOURC
             .select("panel_id", "r.run_id", "version", "r.meta", "r.data"))
 
 
+def liquidity(snapshots: DataFrame) -> DataFrame:
+    """Daily net liquidity (billions) and credit spread (percentage points) from snapshot documents.
+
+    Takes ``panel_id`` and ``data``, a map from alias to observations. Each series carries its last value forward; a
+    panel starts on the first date on which all five have one. Texts that are no date and values that are no finite
+    number are skipped, and of several values on one date the greatest counts.
+    """
+    aliases = ["ASSETS", "TGA", "REPO", "BAA", "Y10"]
+    rows = (snapshots.select("panel_id", F.explode("data").alias("alias", "series"))
+            .select("panel_id", "alias", F.inline("series"))
+            .select("panel_id", "alias", iso_date("d").alias("date"), "v")
+            .where(F.col("date").isNotNull() & ~F.isnan("v") & (F.abs("v") < float("inf"))))
+    days = rows.groupBy("panel_id", "date").pivot("alias", aliases).agg(F.max("v"))
+    so_far = Window.partitionBy("panel_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.select("panel_id", "date", *(F.last(a, ignorenulls=True).over(so_far).alias(a) for a in aliases))
+            .dropna().select("panel_id", "date",
+                             ((F.col("ASSETS") - F.col("TGA")) / 1000 - F.col("REPO")).alias("net_liquidity"),
+                             (F.col("BAA") - F.col("Y10")).alias("credit_spread")))
+
+
+def net_liquidity(spark: SparkSession, root: str) -> DataFrame:
+    """Net liquidity and credit spread of every panel with a published snapshot."""
+    return liquidity(current_snapshot(spark, root))
+
+
 def run_failure_detail(spark: SparkSession, root: str) -> DataFrame:
     """Every run's fetch outcome, series by series."""
     t = Tables(spark, root)
