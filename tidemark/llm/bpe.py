@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import with_columns, without
+from tidemark.llm.common import slices, with_columns, without
 
 #: How byte-level vocabularies cut text before merging.
 PRE_TOKEN = regex.compile(
@@ -165,7 +165,7 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = transducer(model)
-        for b in batches:
+        for b in slices(batches):
             packed = [b"".join(t.encode(x or "")) for x in b.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(packed, pa.binary()),
                                               pa.array([len(x) // 4 for x in packed], pa.int64())], schema.names)
@@ -180,7 +180,7 @@ def decode(encoded: DataFrame, model: str, text: str = "decoded") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = transducer(model)
-        for b in batches:
+        for b in slices(batches):
             texts = ["".join(t.decode(x or b"")) for x in b.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(b.column(n) for n in schema.names[:-1]), pa.array(texts, pa.string())],
                                              schema.names)

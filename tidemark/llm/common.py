@@ -31,6 +31,12 @@ def texts(table: pa.Table | pa.RecordBatch, column: str = "text") -> list[bytes]
     return [x or b"" for x in table.column(column).cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches: what a task makes of each batch then takes little memory."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     h = (h ^ (h >> np.uint64(30))) * _MIX[0]

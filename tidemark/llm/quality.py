@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import texts, with_columns, without
+from tidemark.llm.common import slices, texts, with_columns, without
 
 #: Words in a passage.
 PASSAGE = 64
@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "quality").limit(max_labelled))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), b.column("quality"), pa.array([passages(t).tobytes() for t in texts(b)], pa.binary())],
                 ["doc_id", "quality", "passages"])
@@ -161,14 +161,11 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
     schema = with_columns(docs.schema, T.StructField("score", T.DoubleType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found: list[np.ndarray] = []
-            all_texts = texts(b)
-            for at in range(0, len(all_texts), 256):
-                bags = [passages(t) for t in all_texts[at:at + 256]]
-                sizes = np.array([len(x) for x in bags])
-                found.append(model.forward(np.concatenate(bags), np.cumsum(sizes) - sizes)["p"])
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.concatenate([*found, np.zeros(0)]))], schema.names)
+        for b in slices(batches):
+            bags = [passages(t) for t in texts(b)]
+            sizes = np.array([len(x) for x in bags])
+            found = model.forward(np.concatenate(bags), np.cumsum(sizes) - sizes)["p"]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found)], schema.names)
 
     return docs.mapInArrow(run, schema)
 

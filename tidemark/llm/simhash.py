@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import checkpoint, texts, whole_runs
+from tidemark.llm.common import checkpoint, slices, texts, whole_runs
 from tidemark.llm.components import connected_components
 
 MAX_BITS = 4
@@ -89,7 +89,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``(doc_id, simhash)`` of every document; ``simhash`` holds the 64 bits as a signed integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             found = np.array([fingerprint(t, shingle) for t in texts(b)], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found)], ["doc_id", "simhash"])
 
