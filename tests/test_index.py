@@ -101,3 +101,16 @@ def test_scores_lie_in_range_and_ranks_are_dense(spark, root):
         s = g["score"].dropna()
         if len(s):
             assert s.min() == pytest.approx(0) and s.max() == pytest.approx(100)
+
+
+def test_contributions_add_up_to_the_scores(spark, root):
+    points = index.index_contributions(spark, root).toPandas()
+    scores = index.composite_index(spark, root).select("panel_id", "date", "score").join(
+        index.weighted_index(spark, root), ["panel_id", "date"]).toPandas()
+    assert len(points) == 5 * len(scores)
+    sums = points.groupby(["panel_id", "date"])[["points", "change"]].sum(min_count=5).reset_index()
+    both = scores.merge(sums, on=["panel_id", "date"]).sort_values(["panel_id", "date"])
+    raw = both.groupby("panel_id")["raw"]
+    low, high = raw.transform("min"), raw.transform("max")
+    assert np.allclose(both["points"], both["score"] + 100 * low / (high - low), atol=1e-6, equal_nan=True)
+    assert np.allclose(both["change"], both.groupby("panel_id")["score"].diff(), atol=1e-6, equal_nan=True)

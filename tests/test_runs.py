@@ -10,6 +10,7 @@ CASES = [
     ("snapshot_publish_versions", runs.snapshot_publish_versions, runs.SNAPSHOT_PUBLISH_VERSIONS_SQL),
     ("run_failure_detail", runs.run_failure_detail, runs.RUN_FAILURE_DETAIL_SQL),
     ("nest_series", runs.nest_series, runs.NEST_SERIES_SQL),
+    ("feed_reconciliation", runs.feed_reconciliation, runs.FEED_RECONCILIATION_SQL),
     ("snapshot_job", runs.snapshot_job, runs.SNAPSHOT_JOB_SQL),
 ]
 
@@ -46,3 +47,25 @@ def test_liquidity_carries_values_forward(spark):
         'Y10', array(struct('2024-01-02' AS d, 4.2D AS v), struct('2024-01-04' AS d, 4.1D AS v)))"""
     found = runs.liquidity(spark.sql(f"SELECT 1L AS panel_id, {data} AS data")).orderBy("date").collect()
     assert [(r.date.day, round(r.net_liquidity, 6), round(r.credit_spread, 6)) for r in found] == [(2, 6200, 1.9), (4, 6200, 2.0)]
+
+
+def test_changes_between_snapshot_versions(spark):
+    """Made-up snapshots of one panel: a failed run stands between two that passed."""
+    docs = spark.sql("""SELECT * FROM VALUES
+        (7L, 1L, TIMESTAMP'2024-01-01', true, map('A', array(struct('2024-01-01' AS d, 1D AS v), struct('2024-01-02' AS d, 2D AS v),
+            struct('soon' AS d, double('NaN') AS v), struct('2024-01-04' AS d, 4D AS v), struct('2024-01-04' AS d, 5D AS v)))),
+        (8L, 1L, TIMESTAMP'2024-01-02', false, NULL),
+        (9L, 1L, TIMESTAMP'2024-01-03', true, map('A', array(struct('2024-01-02' AS d, 3D AS v), struct('2024-01-03' AS d, 3D AS v),
+            struct('soon' AS d, double('NaN') AS v), struct('2024-01-04' AS d, 5D AS v), struct('2024-01-04' AS d, 4D AS v))))
+        AS t(run_id, panel_id, started_at, passed, data)""")
+    assert [tuple(r) for r in runs.document_changes(docs).collect()] == [(9, "A", 1, 7, 2, 1, 1, 1, 2)]
+
+
+def test_changes_add_up_to_the_dates_of_both_versions(spark, root):
+    dates = {(r.run_id, k): len({x.d for x in v}) for r in runs.snapshot_document(spark, root).collect() for k, v in r.data.items()}
+    numbered = runs.snapshot_publish_versions(spark, root).where("version > 1").count()
+    rows = runs.snapshot_changes(spark, root).collect()
+    assert len(rows) == 5 * numbered
+    for r in rows:
+        assert r.added + r.revised + r.unchanged == dates[r.run_id, r.alias]
+        assert r.removed + r.revised + r.unchanged == dates[r.prev_run_id, r.alias]

@@ -157,6 +157,28 @@ def minmax_scale(df: DataFrame, col: str = "raw", keys: Sequence[str] = PANEL,
     return ranged.withColumn(out, scaled).drop("_lo", "_hi")
 
 
+def contributions(scored: DataFrame, features: Sequence[str], labels: Sequence[str], keys: Sequence[str] = PANEL,
+                  k: int = 2) -> DataFrame:
+    """Index points that each feature adds to every score, and how they changed since the panel's previous date.
+
+    ``scored`` comes from ``weighted_index``; ``labels`` name the features in the result's ``series_id``. A date's
+    points add up to its score, less the part of the scale that lies below a raw index of zero. Both columns are NULL
+    where the raw index has no range.
+    """
+    whole, by_date = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("date")
+    ranged = scored.withColumn("_range", F.max("raw").over(whole) - F.min("raw").over(whole))
+    points = {}
+    for i, f in enumerate(features):
+        load = sum((F.col("ratio")[c] * F.col("components")[c][i] for c in range(1, k)),
+                   F.col("ratio")[0] * F.col("components")[0][i])
+        points[f"_p{i}"] = F.when(F.col("_range") != 0, 100 * load * (F.col(f) - F.col("mean")[i]) / F.col("_range"))
+    ranged = ranged.withColumns(points)
+    entries = F.array(*(F.struct(F.lit(label).alias("series_id"), F.col(p).alias("points"),
+                                 (F.col(p) - F.lag(p).over(by_date)).alias("change"))
+                        for label, p in zip(labels, points, strict=True)))
+    return ranged.select(*keys, "date", entries.alias("_entries")).select(*keys, "date", F.inline("_entries"))
+
+
 def fit_model(panel: DataFrame, features: Sequence[str], keys: Sequence[str] = PANEL,
               batch_size: int | None = 30, k: int = 2) -> tuple[DataFrame, DataFrame]:
     """Standardize a panel and fit its model; returns ``(z, model)``."""

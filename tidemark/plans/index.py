@@ -140,6 +140,14 @@ def format_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return report(latest_score(spark, root, as_of))
 
 
+def index_contributions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How many points each feature adds to every composite score, and which features moved it that day."""
+    panel, cat = aligned_panel(spark, root, as_of)
+    z, model = S.fit_model(panel, cat.index_features, batch_size=BATCH)
+    scored = S.weighted_index(S.project(z, model, cat.index_features))
+    return S.contributions(scored, cat.index_features, [s.series_id for s in cat.index_series])
+
+
 def feature_correlation(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Pearson correlation of every pair of aligned features per panel."""
     panel, cat = aligned_panel(spark, root, as_of)

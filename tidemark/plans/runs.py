@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import iso_date, utc_stamp_text
+from tidemark.functions.dates import iso_date, utc_date, utc_stamp_text
+from tidemark.functions.numeric import usable_number
 from tidemark.functions.params import year_start
 from tidemark.operators import align as A
 from tidemark.operators import payloads as P
 from tidemark.operators import stats as S
 from tidemark.operators import tone as N
+from tidemark.operators import vintages as V
 from tidemark.plans.index import BATCH
 from tidemark.plans.ingest import CLEAN_LENIENT_SQL, CLEAN_STRICT_SQL, PAYLOAD_VERDICTS_SQL
-from tidemark.plans.sql_common import DAILY_TONE_CTE, all_present, fill_cols, iso, pivot_cols, year_back
+from tidemark.plans.sql_common import DAILY_TONE_CTE, all_present, fill_cols, iso, pivot_cols, usable, year_back
+from tidemark.session import checkpoint_root
 from tidemark.sources.catalog import Catalog, Series
 from tidemark.sources.payloads import read_payloads
 from tidemark.sources.tables import Tables, table_path
@@ -227,6 +230,43 @@ def current_snapshot(spark: SparkSession, root: str, source: str = DEFAULT_SOURC
             .select("panel_id", "r.run_id", "version", "r.meta", "r.data"))
 
 
+def document_changes(docs: DataFrame) -> DataFrame:
+    """What each version of a panel's snapshot changed against the version before it, alias by alias.
+
+    Takes ``run_id``, ``panel_id``, ``started_at``, ``passed`` and ``data``. Dates compare as text, as they are written.
+    A date that a version lists several times has several values, compared as a whole and in any order.
+    """
+    by_version = Window.partitionBy("panel_id").orderBy("version")
+    steps = (versions(docs).where("passed").select(
+        "run_id", "panel_id", "version", F.lag("run_id").over(by_version).alias("prev_run_id"),
+        F.lead("run_id").over(by_version).alias("next_run_id")))
+    # Every document counts twice: as the new version of its own run and as the old one of the next.
+    roles = F.array(F.struct(F.when(F.col("prev_run_id").isNotNull(), F.col("run_id")).alias("run_id"),
+                             F.lit(True).alias("new")),
+                    F.struct(F.col("next_run_id").alias("run_id"), F.lit(False).alias("new")))
+    observed = (docs.select("run_id", "data").join(steps, "run_id")
+                .select(roles.alias("roles"), F.explode("data").alias("alias", "series"))
+                .select("alias", "series", F.inline("roles")).where("run_id IS NOT NULL")
+                .select("run_id", "alias", "new", F.inline("series")))
+    dates = observed.groupBy("run_id", "alias", "d").agg(
+        F.sort_array(F.collect_list(F.when(F.col("new"), F.col("v")))).alias("now"),
+        F.sort_array(F.collect_list(F.when(~F.col("new"), F.col("v")))).alias("before"))
+    added, removed = F.size("before") == 0, F.size("now") == 0
+    same = F.col("now") == F.col("before")
+    counts = dates.groupBy("run_id", "alias").agg(
+        F.count_if(added).alias("added"), F.count_if(removed).alias("removed"),
+        F.count_if(~added & ~removed & ~same).alias("revised"), F.count_if(same).alias("unchanged"))
+    return counts.join(steps, "run_id").select("run_id", "alias", "panel_id", "prev_run_id", "version", "added",
+                                               "removed", "revised", "unchanged")
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Dates added, dropped and revised by every published snapshot version after a panel's first."""
+    checkpoint_root(spark)
+    judged = snapshot_judged(spark, root).where("passed")
+    return document_changes(judged.select("run_id", "panel_id", "started_at", "passed", "data").checkpoint())
+
+
 def liquidity(snapshots: DataFrame) -> DataFrame:
     """Daily net liquidity (billions) and credit spread (percentage points) from snapshot documents.
 
@@ -265,6 +305,42 @@ def run_failure_detail(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")))
 
 
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Compares what every run was served with the vintage feed as it stood on the day of the fetch.
+
+    One row per run and series: dates on which both give the same value, different ones, or only one of them a value.
+    Every vintage is valid until the next one of its date, so each date of a run meets exactly one.
+    """
+    t = Tables(spark, root)
+    pay = read_payloads(spark, table_path(root, "payloads"))
+    chosen = (_latest(pay, ["payload_id", "panel_id", "fetched_at"])
+              .join(P.run_windows(t.fetch_runs), "run_id", "left")
+              .select("run_id", "series_id", "panel_id", "payload_id", utc_date("fetched_at").alias("day"),
+                      "window_start", "window_end"))
+    windows = chosen.select("payload_id", "window_start", "window_end")
+    served = (P.clean_lenient(pay).select("payload_id", "date", "value").join(windows, "payload_id")
+              .where(F.col("date").between(F.col("window_start"), F.col("window_end")))
+              .select("payload_id", "date", F.col("value").alias("p"), F.lit(None).cast("double").alias("f")))
+    following = F.lead("realtime_start").over(Window.partitionBy(*V.KEY).orderBy("realtime_start"))
+    vintages = (V.vintage_rows(t.observations).withColumn("until", following)
+                .select("panel_id", "series_id", F.col("obs_date").alias("date"), "realtime_start", "until",
+                        usable_number("value").alias("f")).where(F.col("f").isNotNull()))
+    stood = (chosen.join(vintages, ["panel_id", "series_id"])
+             .where(F.col("date").between(F.col("window_start"), F.col("window_end"))
+                    & (F.col("realtime_start") <= F.col("day"))
+                    & (F.col("until").isNull() | (F.col("until") > F.col("day"))))
+             .select("payload_id", "date", F.lit(None).cast("double").alias("p"), "f"))
+    p, f = F.col("p"), F.col("f")
+    counts = (served.unionByName(stood).groupBy("payload_id", "date").agg(F.max("p").alias("p"), F.max("f").alias("f"))
+              .groupBy("payload_id").agg(
+                  F.count_if(p == f).alias("same"), F.count_if(p != f).alias("different"),
+                  F.count_if(f.isNull()).alias("only_payload"), F.count_if(p.isNull()).alias("only_feed"),
+                  F.max(F.when(p != f, F.abs(p - f))).alias("max_gap")))
+    return chosen.join(counts, "payload_id", "left").select(
+        "run_id", "series_id", "panel_id", "payload_id",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("same", "different", "only_payload", "only_feed")), "max_gap")
+
+
 # -- result SQL (DuckDB, tables as views) ---------------------------------
 
 _LATEST = """latest AS (
@@ -348,3 +424,22 @@ fill AS (SELECT run_id, panel_id, date,
          {fill_cols('date', 'run_id')}
   FROM piv)
 SELECT * FROM fill WHERE {all_present()}"""
+
+FEED_RECONCILIATION_SQL = f"""WITH lenient AS ({CLEAN_LENIENT_SQL}),
+{_LATEST},
+chosen AS (SELECT l.run_id, l.series_id, p.panel_id, l.payload_id, CAST(timezone('UTC', p.fetched_at) AS DATE) AS day,
+                  r.as_of - r.lookback_days AS ws, r.as_of AS we
+           FROM latest l JOIN payloads p USING (payload_id) LEFT JOIN fetch_runs r ON r.run_id = l.run_id),
+served AS (SELECT c.payload_id, n.date, max(n.value) AS p FROM chosen c JOIN lenient n USING (payload_id)
+           WHERE n.date BETWEEN c.ws AND c.we GROUP BY ALL),
+ranked AS (SELECT c.payload_id, o.obs_date AS date, o.value,
+                  row_number() OVER (PARTITION BY c.payload_id, o.obs_date ORDER BY o.realtime_start DESC,
+                                     o.loaded_at DESC, o.value DESC NULLS LAST) AS rn
+           FROM chosen c JOIN observations o ON o.panel_id = c.panel_id AND o.series_id = c.series_id
+           WHERE o.realtime_start <= c.day AND o.obs_date BETWEEN c.ws AND c.we),
+stood AS (SELECT payload_id, date, {usable('value')} AS f FROM ranked WHERE rn = 1 AND {usable('value')} IS NOT NULL),
+dates AS (SELECT payload_id, date, p, f FROM served FULL JOIN stood USING (payload_id, date))
+SELECT c.run_id, c.series_id, c.panel_id, c.payload_id, count(*) FILTER (WHERE p = f) AS same,
+       count(*) FILTER (WHERE p <> f) AS different, count(*) FILTER (WHERE p IS NOT NULL AND f IS NULL) AS only_payload,
+       count(*) FILTER (WHERE f IS NOT NULL AND p IS NULL) AS only_feed, max(abs(p - f)) FILTER (WHERE p <> f) AS max_gap
+FROM chosen c LEFT JOIN dates d USING (payload_id) GROUP BY ALL"""
