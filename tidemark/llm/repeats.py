@@ -17,7 +17,7 @@ one hash. Windows are compared by 62-bit hashes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,11 +72,11 @@ def _sent(group: int, hashes: np.ndarray, blocks: np.ndarray, mask: np.uint64, b
     v = np.sort((hashes & mask) | blocks.astype(np.uint64))
     last = np.flatnonzero(np.diff(v >> np.uint64(2), append=np.uint64(2**63)))
     v = v[last] | np.where(np.diff(last, prepend=-1) > 1, TWICE, np.uint64(0))  # a block sorts last
-    cuts = np.searchsorted(v, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64))
-    parts = [(i, _packed(p)) for i, p in enumerate(np.split(v, cuts[1:])) if len(p)]
-    return pa.table({"bucket": pa.array([i for i, _ in parts], pa.int32()),
-                     "group": pa.array([group] * len(parts), pa.int32()),
-                     "entries": pa.array([p for _, p in parts], pa.binary())})
+    bucket = ((v >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    parts = [_packed(v[a:b]) for a, b in pairwise([*starts.tolist(), len(v)])]
+    return pa.table({"bucket": pa.array(bucket[starts]), "group": pa.array([group] * len(parts), pa.int32()),
+                     "entries": pa.array(parts, pa.binary())})
 
 
 def _shared(table: pa.Table) -> pa.Table:
