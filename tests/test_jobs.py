@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import feed, ingest, jobs, runs
 from tidemark.sinks import publish
 from tidemark.sinks.batches import read_table
+from tidemark.sources.responses import landed_payloads, write_responses
 from tidemark.sources.tables import TONE_RECORDS_SCHEMA
 from tidemark.streaming import jobs as live
 from tests.compare import assert_same, spark_rows
@@ -132,3 +133,19 @@ def test_readers_see_the_last_run_of_each_day(spark, small_root):
     got = seen.toPandas()
     key = ["panel_id", "as_of", "date", "run_id"]
     assert sorted(map(tuple, got[key].values)) == sorted(map(tuple, expected[key].values))
+
+
+def test_jobs_accept_response_files(spark, scratch, root):
+    """A data root whose payloads are response files gives the same payloads, records and snapshots as the table."""
+    files = _out(scratch)
+    payloads = spark.read.parquet(f"{root}/payloads.parquet")
+    odd = spark.createDataFrame([(-1, 1, 1, "A_b %+", dt.datetime(2024, 1, 1), 200, " \r\n{\"é\": 1}\n"),
+                                 (-2, 1, 1, "A", dt.datetime(2024, 1, 1), 503, ""), (-3, 1, 1, "A", dt.datetime(2024, 1, 1), 503, None)],
+                                payloads.schema)
+    write_responses(payloads.union(odd), f"{files}/responses")
+    back = landed_payloads(spark, files).select(payloads.columns)
+    assert back.exceptAll(payloads.union(odd)).count() == 0 and back.count() == payloads.count() + 3
+    for table in ("fetch_runs", "indicator_catalog"):
+        spark.read.parquet(f"{root}/{table}.parquet").write.parquet(f"{files}/{table}.parquet")
+    assert_same(runs.snapshot_job(spark, files), spark_rows(runs.snapshot_job(spark, root)))
+    assert jobs.land(spark, files, _out(scratch)) == back.count()

@@ -48,7 +48,7 @@ def _lenient_keep(r: Column) -> Column:
             & usable_number(r["value_text"]).isNotNull())
 
 
-def payload_checks(payloads: DataFrame) -> DataFrame:
+def payload_checks(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One slim row per payload with everything validation needs, body dropped.
 
     Columns: the payload keys, ``fetched_at``, ``status``, ``stage`` (the
@@ -57,7 +57,8 @@ def payload_checks(payloads: DataFrame) -> DataFrame:
     ``records`` (array length, NULL without an array) and
     ``strict_records``, the strictly kept records as ``{d, v, date}`` in
     payload order (``date`` is NULL when the text is not an ISO date). The
-    body is parsed once; columns a query does not use are pruned.
+    body is parsed once; columns a query does not use are pruned. ``carry``
+    names further payload columns to keep.
     """
     p = parse_bodies(payloads)
     recs = F.col("records")
@@ -72,7 +73,7 @@ def payload_checks(payloads: DataFrame) -> DataFrame:
         r["date_text"].alias("d"), numeric_value(r["value_text"]).alias("v"),
         iso_date(r["date_text"]).alias("date")))
     return p.select(
-        *PAYLOAD_KEYS, "fetched_at", "status",
+        *PAYLOAD_KEYS, "fetched_at", "status", *carry,
         stage.alias("stage"),
         F.when(recs.isNotNull(), F.size(recs)).alias("records"),
         strict.alias("strict_records"),
@@ -124,6 +125,14 @@ def payload_verdicts(payloads: DataFrame, runs: DataFrame | None) -> DataFrame:
         "payload_id", "run_id", "series_id", "verdict", "kept")
 
 
+def landing_report(payloads: DataFrame, runs: DataFrame) -> DataFrame:
+    """What landing makes of each payload: a digest of its body, its verdict, and how many records it yields."""
+    checks = payload_checks(payloads.withColumn("digest", F.md5("body")), carry=("digest",))
+    return judge(checks, run_windows(runs)).select(
+        *PAYLOAD_KEYS, "fetched_at", "status", "digest", "verdict", "kept",
+        F.when(F.col("status") == 200, F.coalesce("records", F.lit(0))).otherwise(0).cast("long").alias("records"))
+
+
 def latest_payloads(payloads: DataFrame) -> DataFrame:
     """Per (run, series), the payload that counts: the last fetched.
 

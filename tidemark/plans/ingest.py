@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import payloads as P
 from tidemark.plans.sql_common import is_numeric, iso, num, usable
-from tidemark.sources.payloads import read_payloads
-from tidemark.sources.tables import Tables, table_path
+from tidemark.sources.responses import landed_payloads
+from tidemark.sources.tables import Tables
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_payloads(spark, table_path(root, "payloads"))
+    return landed_payloads(spark, root)
 
 
 def payload_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,8 @@ from tidemark.plans import runs as R
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sinks import publish as S
 from tidemark.sinks.batches import new_batch_id, read_table, write_batch
-from tidemark.sources.payloads import read_payloads
-from tidemark.sources.tables import Tables, table_path
+from tidemark.sources.responses import landed_payloads
+from tidemark.sources.tables import Tables
 
 
 def land(spark: SparkSession, root: str, out: str, batch_id: str | None = None) -> int:
@@ -28,7 +28,7 @@ def land(spark: SparkSession, root: str, out: str, batch_id: str | None = None)
     second run over the same payloads adds nothing. Returns the number of
     newly landed payloads.
     """
-    pay = read_payloads(spark, table_path(root, "payloads"))
+    pay = landed_payloads(spark, root)
     seen = [t.select("payload_id") for t in (read_table(spark, f"{out}/records"),
                                              read_table(spark, f"{out}/quarantine")) if t is not None]
     if seen:

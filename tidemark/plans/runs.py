@@ -24,8 +24,8 @@ from tidemark.plans.ingest import CLEAN_LENIENT_SQL, CLEAN_STRICT_SQL, PAYLOAD_V
 from tidemark.plans.sql_common import DAILY_TONE_CTE, all_present, fill_cols, iso, pivot_cols, usable, year_back
 from tidemark.session import checkpoint_root
 from tidemark.sources.catalog import Catalog, Series
-from tidemark.sources.payloads import read_payloads
-from tidemark.sources.tables import Tables, table_path
+from tidemark.sources.responses import landed_payloads
+from tidemark.sources.tables import Tables
 
 # Source label written into each snapshot's meta block, as published snapshots carry it.
 DEFAULT_SOURCE = "Federal Reserve Bank of St. Louis"
@@ -69,7 +69,7 @@ def index_runs_scored(spark: SparkSession, root: str, batch_size: int | None = B
     cat = Catalog(t.indicator_catalog)
     runs = t.fetch_runs.where(F.col("job") == "index").select("run_id", "panel_id", "as_of", "started_at")
     feed_ids = [s.series_id for s in cat.feed_index_series]
-    pay = read_payloads(spark, table_path(root, "payloads")).where(F.col("series_id").isin(*feed_ids))
+    pay = landed_payloads(spark, root).where(F.col("series_id").isin(*feed_ids))
     latest = P.latest_payloads(pay.select("payload_id", "run_id", "series_id", "fetched_at", "status"))
     windows = runs.select("run_id", "panel_id", "as_of")
     chosen = latest.select("payload_id", "run_id").join(windows, "run_id").drop("run_id")
@@ -119,7 +119,7 @@ def judged_payloads(spark: SparkSession, root: str, job: str | None = None) -> D
     """Every payload (of ``job``'s runs, if given) judged on its run's window."""
     t = Tables(spark, root)
     runs = t.fetch_runs if job is None else t.fetch_runs.where(F.col("job") == job)
-    pay = read_payloads(spark, table_path(root, "payloads"))
+    pay = landed_payloads(spark, root)
     checks = P.payload_checks(pay)
     if job is not None:
         checks = checks.join(runs.select("run_id"), "run_id", "left_semi")
@@ -312,7 +312,7 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     Every vintage is valid until the next one of its date, so each date of a run meets exactly one.
     """
     t = Tables(spark, root)
-    pay = read_payloads(spark, table_path(root, "payloads"))
+    pay = landed_payloads(spark, root)
     chosen = (_latest(pay, ["payload_id", "panel_id", "fetched_at"])
               .join(P.run_windows(t.fetch_runs), "run_id", "left")
               .select("run_id", "series_id", "panel_id", "payload_id", utc_date("fetched_at").alias("day"),

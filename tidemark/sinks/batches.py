@@ -26,7 +26,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system that is."""
     p, fs = _fs(spark, path)
     return fs.exists(p)
 
@@ -61,7 +62,7 @@ def write_batch(df: DataFrame, root: str, batch_id: str, fmt: str = "parquet",
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """One committed attempt per batch, or None when nothing was written yet."""
-    if not _exists(spark, f"{root}/_batches"):
+    if not exists(spark, f"{root}/_batches"):
         return None
     marks = spark.read.parquet(f"{root}/_batches").select(
         F.col("batch").cast("string").alias("batch"), F.col("attempt").cast("string").alias("attempt"))
