@@ -38,11 +38,15 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and whether they decode to its text again.
+
+    Texts are compared by digest, so that a task need not hold a text while it decodes the tokens.
+    """
     model = bpe.read_model()
-    encoded = bpe.decode(bpe.encode(docs, model).withColumn("ids", F.col("tokens")), model)
-    intact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "source", "lang", "n_tokens", F.col("ids").alias("tokens"), intact.alias("intact"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    encoded = bpe.encode(docs.select("doc_id", "source", "lang", "text"), model).withColumn("digest", digest).drop("text")
+    return bpe.decode(encoded, model, keep_tokens=True).select(
+        "doc_id", "source", "lang", "n_tokens", "tokens", (F.sha2("decoded", 256) == F.col("digest")).alias("intact"))
 
 
 STAGES = [

@@ -173,10 +173,10 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def decode(encoded: DataFrame, model: str, text: str = "decoded") -> DataFrame:
-    """Replaces the packed ``tokens`` by their text; NULL tokens give an empty text."""
+def decode(encoded: DataFrame, model: str, text: str = "decoded", keep_tokens: bool = False) -> DataFrame:
+    """Replaces the packed ``tokens`` by their text, or adds it to them; NULL tokens give an empty text."""
     rest = without(encoded, text)
-    schema = with_columns(without(rest, "tokens").schema, T.StructField(text, T.StringType()))
+    schema = with_columns((rest if keep_tokens else without(rest, "tokens")).schema, T.StructField(text, T.StringType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = transducer(model)
