@@ -40,13 +40,12 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again.
 
-    Texts are compared by digest, so that a task need not hold a text while it decodes the tokens.
+    Texts are compared by digest, so that a row need not hold its text twice.
     """
-    model = bpe.read_model()
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = bpe.encode(docs.select("doc_id", "source", "lang", "text"), model).withColumn("digest", digest).drop("text")
-    return bpe.decode(encoded, model, keep_tokens=True).select(
-        "doc_id", "source", "lang", "n_tokens", "tokens", (F.sha2("decoded", 256) == F.col("digest")).alias("intact"))
+    texts = docs.select("doc_id", "source", "lang", "text", digest.alias("digest"))
+    return bpe.round_trip(texts, bpe.read_model()).select(
+        "doc_id", "source", "lang", "n_tokens", "tokens", (F.sha2("text", 256) == F.col("digest")).alias("intact"))
 
 
 STAGES = [

@@ -122,6 +122,12 @@ def test_transducer_equals_the_tokenizers_library():
         assert "".join(own.decode(packed)) == text
 
 
+def test_round_trip_gives_tokens_and_text_back(docs):
+    model = bpe.read_model()
+    encoded = {(r.doc_id, r.text or "", bytes(r.tokens), r.n_tokens) for r in bpe.encode(docs, model).collect()}
+    assert {(r.doc_id, r.text, bytes(r.tokens), r.n_tokens) for r in bpe.round_trip(docs, model).collect()} == encoded
+
+
 def test_classifier_learns_from_one_telling_passage(spark):
     """Invented documents of which the poor ones have a single passage full of marks."""
     rng = random.Random(5)

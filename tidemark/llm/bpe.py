@@ -173,10 +173,10 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def decode(encoded: DataFrame, model: str, text: str = "decoded", keep_tokens: bool = False) -> DataFrame:
-    """Replaces the packed ``tokens`` by their text, or adds it to them; NULL tokens give an empty text."""
+def decode(encoded: DataFrame, model: str, text: str = "decoded") -> DataFrame:
+    """Replaces the packed ``tokens`` by their text; NULL tokens give an empty text."""
     rest = without(encoded, text)
-    schema = with_columns((rest if keep_tokens else without(rest, "tokens")).schema, T.StructField(text, T.StringType()))
+    schema = with_columns(without(rest, "tokens").schema, T.StructField(text, T.StringType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = transducer(model)
@@ -188,9 +188,28 @@ def decode(encoded: DataFrame, model: str, text: str = "decoded", keep_tokens: b
     return rest.mapInArrow(run, schema)
 
 
+def round_trip(docs: DataFrame, model: str) -> DataFrame:
+    """``docs`` with ``tokens`` and ``n_tokens`` as ``encode`` gives them, and in ``text`` what the tokens decode to.
+
+    Both ways are gone in one pass, so a task needs one Python process and one copy of the model. A NULL text
+    comes back empty.
+    """
+    docs = without(docs, "tokens", "n_tokens")
+    schema = with_columns(docs.schema, T.StructField("tokens", T.BinaryType()), T.StructField("n_tokens", T.LongType()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        t = transducer(model)
+        for b in slices(batches):
+            packed = [b"".join(t.encode(x or "")) for x in b.column("text").to_pylist()]
+            new = {"text": pa.array(["".join(t.decode(x)) for x in packed], pa.string()),
+                   "tokens": pa.array(packed, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in packed], pa.int64())}
+            yield pa.RecordBatch.from_arrays([new[n] if n in new else b.column(n) for n in schema.names], schema.names)
+
+    return docs.mapInArrow(run, schema)
+
+
 def token_round_trip(spark, root: str) -> DataFrame:
     """Per document the number of tokens, a digest of their ids, and one of the text that they decode to."""
-    model = read_model()
-    docs = encode(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), model)
-    docs = docs.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
-    return decode(docs, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = round_trip(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), read_model())
+    return docs.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
