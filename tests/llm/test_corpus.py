@@ -236,6 +236,14 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     assert {tuple(r)[:3] for r in found.collect()} == {(p, x, o) for p, _, x, o in files}
 
 
+def test_a_notice_counts_inside_a_longer_sentence(spark):
+    """Ordinary words weigh little because many lines have them. All files are invented."""
+    prose = "\n".join(["it is what you like and you may use it as it is"] * 300 + ["a general style is public"] * 20)
+    files = [("a.txt", "It is released under the MIT License, and you may use it as you like."), ("b.txt", prose)]
+    found = licences.scan_licences(spark.createDataFrame(files, "path string, text string"))
+    assert {r.path: r.licence for r in found.collect()} == {"a.txt": "MIT", "b.txt": None}
+
+
 def test_empty_tables_give_empty_results(empty):
     model = bpe.read_model()
     for result in (simhash.near_duplicates(empty), repeats.remove_repeats(empty), mixing.mixing_plan(empty), mixing.mix_sources(empty),

@@ -9,11 +9,9 @@ with the notices to come near any of them.
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import checkpoint
@@ -38,52 +36,102 @@ MIN_COSINE = 0.7
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
 
-def _terms(text: str) -> Counter[str]:
+def _plain(text: Column) -> Column:
     # "by" is part of a licence's name where it is in capitals
-    return Counter(t for t in re.split("[^a-z0-9]+", text.replace("CC BY", "ccby").lower()) if t and t not in STOP)
+    return F.lower(F.replace(text, F.lit("CC BY"), F.lit("ccby")))
 
 
-def notices_found(files: DataFrame) -> DataFrame:
-    """``(path, licence, cosine)`` of the best notice in each of ``files(path, text)`` that has one.
+def _words(text: Column) -> Column:
+    return F.filter(F.split(_plain(text), "[^a-z0-9]+"), lambda t: (t != "") & ~t.isin(*STOP))
+
+
+def _once(value: Column) -> Column:
+    # Later filters are not moved below an explode, where they would compute the value again for each use.
+    return F.explode(F.array(value))
 
-    Terms are weighed by how few of all files' lines have them. Of equally good notices the first licence id counts.
+
+def term_weights(files: DataFrame) -> DataFrame:
+    """``(term, weight)`` of every term in ``files(path, text)``, and of the empty term, which stands for unseen ones.
+
+    The fewer of all lines have a term, the more it weighs. No weight is below 1.
     """
-    vectors = [(licence, _terms(text)) for licence, text in NOTICES]
-    known = sorted(set().union(*(v for _, v in vectors)))
-    joined = F.lower(F.replace(F.col("line"), F.lit("CC BY"), F.lit("ccby")))
-    # Shared terms weigh no more than others, so a line in which too few are shared cannot reach the cosine.
-    others = F.size("terms") - F.size("shared")
-    hopeful = others <= F.size("shared") * F.size("shared") * (1 / MIN_COSINE**2 - 1)
-    lines = checkpoint(
-        files.select("path", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-             .where(joined.rlike(r"(?<![a-z0-9])(" + "|".join(known) + r")(?![a-z0-9])"))
-             .select("path", "number", F.filter(F.split(joined, "[^a-z0-9]+"), lambda t: (t != "") & ~t.isin(*STOP))
-                     .alias("terms"))
-             .withColumn("shared", F.filter("terms", lambda t: t.isin(*known)))
-             .select("path", "number", F.when(hopeful, F.col("terms")).alias("terms"),
-                     F.array_distinct("shared").alias("shared")))
-    terms = (lines.select("path", "number", F.explode("terms").alias("term"))
-             .groupBy("path", "number", "term").agg(F.count("*").alias("n")))
+    lines = files.select(F.explode(F.split("text", "\n")).alias("line"))
     n_lines = files.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 0
-    has = dict(lines.select(F.explode("shared").alias("term")).groupBy("term").count().collect())  # a few dozen terms
-    weight = {t: math.log((n_lines + 1) / (has.get(t, 0) + 1)) + 1 for t in [*known, ""]}
-    rows = []
-    for i, (licence, v) in enumerate(vectors):
-        size = math.sqrt(sum((n * weight[t])**2 for t, n in v.items()))
-        rows += [(i, licence, t, n * weight[t]**2 / size) for t, n in v.items()]
-    notice = files.sparkSession.range(1).select(F.explode(F.array(*(
-        F.struct(F.lit(i).alias("notice"), F.lit(licence).alias("licence"), F.lit(t).alias("term"),
-                 F.lit(float(w)).alias("part")) for i, licence, t, w in rows))).alias("x")).select("x.*")
-    weights = F.create_map(*(F.lit(x) for t in known for x in (t, float(weight[t]))))
-    own = F.coalesce(F.try_element_at(weights, F.col("term")), F.lit(float(weight[""])))
-    sizes = terms.groupBy("path", "number").agg(F.sqrt(F.sum((F.col("n") * own) ** 2)).alias("size"))
-    return (terms.join(F.broadcast(notice), "term").groupBy("path", "number", "notice", "licence")
+    has = (lines.select(F.explode(F.array_distinct(F.split(_plain(F.col("line")), "[^a-z0-9]+"))).alias("term"))
+           .groupBy("term").agg(F.count("*").alias("has")).where(F.col("term") != ""))
+    unseen = files.sparkSession.range(1).select(F.lit("").alias("term"), F.lit(0).cast("bigint").alias("has"))
+    return has.union(unseen).select("term", (F.log((n_lines + 1) / (F.col("has") + 1)) + 1).alias("weight"))
+
+
+def template_vectors(templates: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(template, licence, term, part)``: the terms of ``templates(template, licence, text)``.
+
+    A text's terms, each times its ``part`` and its count there, add up to the cosine times the length of the text's
+    vector.
+    """
+    unseen = weights.where("term = ''").select(F.col("weight").alias("unseen"))
+    terms = (templates.select("template", "licence", F.explode(_words(F.col("text"))).alias("term"))
+             .groupBy("template", "licence", "term").agg(F.count("*").alias("n"))
+             .join(weights, "term", "left").crossJoin(F.broadcast(unseen))
+             .withColumn("weight", F.coalesce("weight", "unseen")))
+    size = F.sqrt(F.sum((F.col("n") * F.col("weight")) ** 2).over(Window.partitionBy("template")))
+    return terms.select("template", "licence", "term", "weight", (F.col("n") * F.col("weight") ** 2 / size).alias("part"))
+
+
+def hopeful_lines(files: DataFrame, notices: DataFrame) -> DataFrame:
+    """``(path, number, terms)`` of the lines that can come near one of the ``notices``, given by their vectors.
+
+    The dot products are exact. Of a line's length only a lower bound is known here: terms that no notice has weigh 1
+    at least.
+    """
+    weight, parts = {}, {}
+    for r in notices.collect():  # a few dozen terms
+        weight[r.term] = r.weight
+        parts.setdefault(r.template, {})[r.term] = r.part
+
+    def total(terms: Column, values: dict[str, float]) -> Column:
+        known = F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
+        return F.aggregate(terms, F.lit(0.0), lambda a, t: a + F.coalesce(F.try_element_at(known, t), F.lit(0.0)))
+
+    shared = F.col("shared")
+    dot = F.greatest(*(total(shared, v) for v in parts.values()))
+    least = total(shared, {t: w * w for t, w in weight.items()}) + F.size("terms") - F.size(shared)
+    return (files.select("path", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+            .where(_plain(F.col("line")).rlike("(?<![a-z0-9])(" + "|".join(sorted(weight)) + ")(?![a-z0-9])"))
+            .select("path", "number", _once(_words(F.col("line"))).alias("terms"))
+            .select("path", "number", "terms", _once(F.filter("terms", lambda t: t.isin(*weight))).alias("shared"))
+            .where(dot >= F.sqrt(least) * (MIN_COSINE - 1e-9)).select("path", "number", "terms"))
+
+
+def nearest_templates(texts: DataFrame, vectors: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(path, licence, cosine)`` for every pair of ``texts(path, number, terms)`` and a template near enough."""
+    terms = checkpoint(texts.select("path", "number", F.explode("terms").alias("term"))
+                       .groupBy("path", "number", "term").agg(F.count("*").alias("n")).join(weights, "term"))
+    sizes = terms.groupBy("path", "number").agg(F.sqrt(F.sum((F.col("n") * F.col("weight")) ** 2)).alias("size"))
+    return (terms.drop("weight").join(F.broadcast(vectors), "term").groupBy("path", "number", "template", "licence")
             .agg(F.sum(F.col("n") * F.col("part")).alias("dot")).join(sizes, ["path", "number"])
-            .withColumn("cosine", F.round(F.col("dot") / F.col("size"), 9)).where(F.col("cosine") >= MIN_COSINE)
-            .groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence")).alias("best"))
+            .select("path", "licence", F.round(F.col("dot") / F.col("size"), 9).alias("cosine"))
+            .where(F.col("cosine") >= MIN_COSINE))
+
+
+def notices_found(files: DataFrame) -> DataFrame:
+    """``(path, licence, cosine)`` of the best notice in each of ``files(path, text)`` that has one.
+
+    Of equally good notices the first licence id counts.
+    """
+    weights = checkpoint(term_weights(files))
+    notices = checkpoint(template_vectors(_table(files.sparkSession, NOTICES), weights))
+    near = nearest_templates(hopeful_lines(files, notices), notices, weights)
+    return (near.groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence")).alias("best"))
             .select("path", "best.licence", (-F.col("best.c")).alias("cosine")))
 
 
+def _table(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> DataFrame:
+    return spark.range(1).select(F.explode(F.array(*(
+        F.struct(F.lit(i).alias("template"), F.lit(licence).alias("licence"), F.lit(text).alias("text"))
+        for i, (licence, text) in enumerate(templates)))).alias("x")).select("x.*")
+
+
 def scan_licences(files: DataFrame) -> DataFrame:
     """``(path, licence, origin, cosine)`` for every row of ``files(path, text)``.
 
