@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from array import array
 from collections import Counter
 from itertools import combinations
@@ -244,6 +245,25 @@ def test_a_notice_counts_inside_a_longer_sentence(spark):
     assert {r.path: r.licence for r in found.collect()} == {"a.txt": "MIT", "b.txt": None}
 
 
+def test_licences_come_from_headers_and_full_texts(spark):
+    """Invented files with standard licence wordings, wrapped anew and commented."""
+    def text(name, width=0, mark=""):
+        whole = (licences.TEXTS / f"{name}.txt").read_text("utf-8")
+        return "\n".join(mark + x for x in (textwrap.wrap(whole, width) if width else whole.split("\n")))
+
+    code = "\nimport os\n\ndef main():\n    return os.getcwd()\n" * 9
+    owner = "Copyright (c) 2020 Some Body\n\n"
+    files = [(f"{x}.py", f"# {owner}{text(f'{x}.header', 60, '# ')}\n{code}", x, "notice")
+             for x in ("AGPL-3.0", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")]
+    files += [(f"{x}/LICENSE", owner + text(x), x, "notice") for x in ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MIT", "MPL-2.0")]
+    files += [("MIT/a.c", code, "MIT", "directory"), ("b.c", f"/*\n{text('BSD-3-Clause', 90, ' * ')}\n */{code}", "BSD-3-Clause", "notice"),
+              ("MIT/own/LICENSE.txt", "You may look at this, but all rights stay with its owner.", None, None),
+              ("MIT/own/a.c", code, None, None), ("MIT/tool/license_check.py", code, "MIT", "directory"),
+              ("MIT/tool/a.c", code, "MIT", "directory")]
+    found = licences.scan_licences(spark.createDataFrame([f[:2] for f in files], "path string, text string"))
+    assert {tuple(r)[:3] for r in found.collect()} == {(p, x, o) for p, _, x, o in files}
+
+
 def test_empty_tables_give_empty_results(empty):
     model = bpe.read_model()
     for result in (simhash.near_duplicates(empty), repeats.remove_repeats(empty), mixing.mixing_plan(empty), mixing.mix_sources(empty),

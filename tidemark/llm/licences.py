@@ -1,7 +1,9 @@
 """Finding the licence that each file of a source tree is under.
 
-Every line of a file is compared with the usual wordings of licence notices by the cosine of their TF-IDF vectors.
-A file without a notice of its own is under the licence of the nearest directory above it that has a licence file.
+Licences are stated in one line, in a header of several lines, or by their full text. So every line of a file is
+compared with the usual one-line notices, and every passage worded like a licence, or the whole file if it is a licence
+file, with the standard headers and full texts in ``licence_texts``: always by the cosine of the TF-IDF vectors. A file
+that states no licence is under that of the nearest directory above it that has a licence file.
 
 All of it is joins and groupings over terms, lines and directories. Only lines are compared that share enough terms
 with the notices to come near any of them.
@@ -10,6 +12,7 @@ with the notices to come near any of them.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,20 +23,35 @@ from tidemark.llm.common import checkpoint
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1"),
+    ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "SPDX-License-Identifier: MIT"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 #: Words too common to tell a notice from other text.
 STOP = ("a", "by", "code", "file", "in", "is", "of", "source", "terms", "the", "this", "to", "under", "use", "work")
 MIN_COSINE = 0.7
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
+#: Names that only a licence's text has, unlike ``license_check.py``.
+LICENCE_TEXT = (r"(?i)(^|/)(licen[cs]e|copying)([-_]([^/.]|\.(?=\d))*)?"
+                r"(\.(txt|md|rst|html?|lesser|mit|bsd|apache|l?gpl|\d+))*$")
+#: Standard headers (``<licence>.header.txt``) and full texts (``<licence>.txt``).
+TEXTS = Path(__file__).with_name("licence_texts")
+#: Every one of those texts has one of these words.
+TELLING = "(?i)licen[cs]e|copyright"
+#: Lines of a passage have no more than this many other lines between them.
+MAX_GAP = 3
 
 
 def _plain(text: Column) -> Column:
@@ -114,14 +132,49 @@ def nearest_templates(texts: DataFrame, vectors: DataFrame, weights: DataFrame)
             .where(F.col("cosine") >= MIN_COSINE))
 
 
-def notices_found(files: DataFrame) -> DataFrame:
-    """``(path, licence, cosine)`` of the best notice in each of ``files(path, text)`` that has one.
+def licence_passages(files: DataFrame, templates: DataFrame) -> DataFrame:
+    """``(path, number, terms)`` of what to compare with ``templates(template, licence, text)``: licence files as a
+    whole, and of other files each passage worded like a template.
 
-    Of equally good notices the first licence id counts.
+    A line belongs to a passage if at least half of its word triples stand in a template, wherever its text wraps.
     """
+    def all_words(text: Column) -> Column:
+        return F.filter(F.split(_plain(text), "[^a-z0-9]+"), lambda t: t != "")
+
+    def triples(words: str) -> Column:
+        return F.explode(F.transform(F.sequence(F.lit(1), F.size(words) - 2),
+                                     lambda i: F.array_join(F.slice(words, i, 3), " "))).alias("triple")
+
+    known = templates.select(_once(all_words(F.col("text"))).alias("words")).select(triples("words")).distinct()
+    is_text = F.coalesce(F.col("path").rlike(LICENCE_TEXT), F.lit(False))
+    others = files.where(~is_text & F.col("text").rlike(TELLING)).select("path", "text")
+    lines = (others.select("path", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+             .select("path", "number", _once(all_words(F.col("line"))).alias("words")).where(F.size("words") > 2))
+    alike = (lines.select("path", "number", (F.size("words") - 2).alias("n"), triples("words"))
+             .join(F.broadcast(known), "triple").groupBy("path", "number", "n").agg(F.count("*").alias("shared"))
+             .where(F.col("shared") * 2 >= F.col("n")))
+    in_file = Window.partitionBy("path").orderBy("number")
+    begins = F.coalesce(F.col("number") - F.lag("number").over(in_file) > MAX_GAP + 1, F.lit(True)).cast("int")
+    passages = (alike.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(in_file))
+                .groupBy("path", "passage").agg(F.collect_list("number").alias("numbers")))
+    worded = (others.join(passages, "path").select("path", "passage", "numbers", _once(F.split("text", "\n")).alias("lines"))
+              .select("path", "passage", F.array_join(F.transform("numbers", lambda n: F.get("lines", n)), "\n").alias("text")))
+    whole = files.where(is_text).select("path", F.lit(0).cast("bigint").alias("passage"), "text")
+    return worded.union(whole).select("path", F.col("passage").alias("number"), _words(F.col("text")).alias("terms"))
+
+
+def licences_stated(files: DataFrame) -> DataFrame:
+    """``(path, licence, cosine)`` of the best notice, header or full text in each of ``files(path, text)`` with one.
+
+    Of equally good ones the first licence id counts.
+    """
+    spark = files.sparkSession
     weights = checkpoint(term_weights(files))
-    notices = checkpoint(template_vectors(_table(files.sparkSession, NOTICES), weights))
-    near = nearest_templates(hopeful_lines(files, notices), notices, weights)
+    notices = checkpoint(template_vectors(_table(spark, NOTICES), weights))
+    texts = checkpoint(_table(spark, [(p.name.removesuffix(".txt").removesuffix(".header"), p.read_text("utf-8"))
+                                      for p in sorted(TEXTS.glob("*.txt"))]))
+    near = nearest_templates(hopeful_lines(files, notices), notices, weights).union(
+        nearest_templates(licence_passages(files, texts), checkpoint(template_vectors(texts, weights)), weights))
     return (near.groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence")).alias("best"))
             .select("path", "best.licence", (-F.col("best.c")).alias("cosine")))
 
@@ -137,11 +190,13 @@ def scan_licences(files: DataFrame) -> DataFrame:
 
     ``origin`` is ``notice`` for a licence that the file itself states, ``directory`` for an inherited one, and NULL,
     like the licence, where there is neither. A directory with several licence files has the first licence id of
-    theirs. Files without a path get no licence.
+    theirs; if none of them is a known licence, nothing is inherited from it or from above. Files without a path get no
+    licence.
     """
-    found = checkpoint(notices_found(files))
+    found = checkpoint(licences_stated(files))
     folder = F.regexp_replace("path", "[^/]*$", "")
-    owners = (found.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above"))
+    owners = (files.where(F.col("path").rlike(LICENCE_FILE)).select("path").join(found, "path", "left")
+              .where(F.col("licence").isNotNull() | F.col("path").rlike(LICENCE_TEXT)).groupBy(folder.alias("above"))
               .agg(F.min("licence").alias("inherited")))
     depth = owners.agg(F.max(F.size(F.split("above", "/")))).first()[0] or 0
     parts = F.slice(F.split("folder", "/"), 1, depth)
