@@ -213,14 +213,16 @@ def test_token_counts_match_trying_every_cut():
 
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     changes = spark.sql("""SELECT * FROM VALUES ('example.org', true, DATE'2025-01-10'), ('example.org', false, DATE'2025-02-01'),
-        ('shop.example.com/sale/', true, DATE'2025-01-01'), ('example.org', true, DATE'2025-03-01'), (NULL, true, DATE'2025-01-01')
+        ('shop.example.com/sale/', true, DATE'2025-01-01'), ('example.org', true, DATE'2025-03-01'), (NULL, true, DATE'2025-01-01'),
+        ('Example.net/Shop/', true, DATE'2025-01-01')
         AS t(entry, listed, since)""")
     cases = [("http://a.example.org/x", "2025-01-09", None), ("http://A.Example.org:80/x", "2025-01-10", "example.org"),
              ("http://example.org", "2025-01-31", "example.org"), ("http://example.org", "2025-02-01", None),
              ("https://example.org/?q", "2026-01-01", "example.org"), ("http://notexample.org/", "2025-01-15", None),
              ("http://shop.example.com/sale/1?x", "2025-05-05", "shop.example.com/sale/"),
              ("http://shop.example.com/sales/1", "2025-05-05", None), (None, "2025-05-05", None), ("no url", "2025-05-05", None),
-             ("http://example.org/" + "a/" * 5000, "2025-01-15", "example.org"), ("http://example.org", None, None)]
+             ("http://example.org/" + "a/" * 5000, "2025-01-15", "example.org"), ("http://example.org", None, None),
+             ("http://EXAMPLE.net/Shop/x", "2025-05-05", "example.net/Shop/"), ("http://example.net/shop/x", "2025-05-05", None)]
     captures = spark.createDataFrame([(i, u, d) for i, (u, d, _) in enumerate(cases)], "id int, url string, day string").select(
         "id", "url", F.to_timestamp("day").alias("fetched_at"))
     found = {r.id: r.entry for r in url_lists.check_urls(captures, changes).collect()}

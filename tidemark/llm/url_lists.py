@@ -21,9 +21,12 @@ def validity(changes: DataFrame) -> DataFrame:
 
     ``valid_until`` is the day of the next change, no longer part of the interval; NULL if there is none. When an
     entry is both listed and taken off on one day, it is listed. Changes without entry, state or day are ignored.
+    Letter case counts in paths, but not in hosts.
     """
+    host = F.regexp_extract("entry", "^[^/]*", 0)
+    entry = F.concat(F.lower(host), F.substr("entry", F.length(host) + 1))
     days = (changes.where("entry IS NOT NULL AND listed IS NOT NULL AND since IS NOT NULL")
-            .groupBy(F.lower("entry").alias("entry"), "since").agg(F.max("listed").alias("listed")))
+            .groupBy(entry.alias("entry"), "since").agg(F.max("listed").alias("listed")))
     following = F.lead("since").over(Window.partitionBy("entry").orderBy("since"))
     return days.withColumn("valid_until", following).where("listed").select(
         "entry", F.col("since").alias("valid_from"), "valid_until")
