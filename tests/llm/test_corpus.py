@@ -109,6 +109,17 @@ def test_mix_meets_targets(docs):
     assert sum({r.source: r.target for r in plan}.values()) == pytest.approx(sum(r.size for r in plan))
 
 
+def test_a_long_document_does_not_block_shorter_ones(spark):
+    """Invented sources; in some of the orders tried, the long document comes before most short ones."""
+    rows = [(i, "w " * (3000 if i == 0 else 100 + i), "a") for i in range(30)] + [(i, "w " * 500, "b") for i in range(30, 34)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").cache()
+    weights = spark.createDataFrame([("a", 1.0, 0.0), ("b", 1.0, 0.0)], "source string, weight double, tilt double")
+    for seed in range(3):
+        plan = [r for r in mixing.mixing_plan(docs, weights, seed).collect() if r.source == "a"]
+        assert abs(sum(r.taken for r in plan) - plan[0].target) <= 65
+        assert min(p for r in plan for p in r.positions) < 0.5
+
+
 def test_transducer_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 

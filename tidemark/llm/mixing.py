@@ -59,8 +59,8 @@ def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     Adds ``size`` (words), ``source_size``, the source's ``target``, ``taken`` (words the mix takes, repeats
     counted) and ``positions`` (the training time of each copy, from 0 to 1; empty for a document left out).
     ``weights(source, weight, tilt)`` has a row for each source, its weight above 0 and its tilt from -1 to 1;
-    by default ``rotating_weights``. A source gives the copies that fit its target whole, and once more the
-    document that comes nearest to filling what is left. The same input and seed give the same plan, however
+    by default ``rotating_weights``. A source gives copies as long as any fits into its target whole, and once
+    more the document that comes nearest to filling what is left. The same input and seed give the same plan, however
     the input is partitioned.
     """
     draw = F.xxhash64("doc_id", F.lit(seed))
@@ -85,21 +85,64 @@ def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
                           .otherwise(0).cast("int"))
               .select("doc_id", "source", "size", "source_size", "target", "tilt", "end", "copies"))
 
-    missing = placed.groupBy("source").agg(
-        (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing")).withColumnRenamed("source", "s")
+    placed = fill_up(placed.withColumn("middles", F.when(F.col("copies") > 0, F.transform(
+        F.sequence(F.lit(0), F.col("copies") - 1), lambda k: F.col("end") - F.col("size") / 2 + k * F.col("source_size")))
+        .otherwise(F.array().cast("array<double>"))))
+    left = _missing(placed)
     off = F.abs(F.col("missing") - F.col("size"))
-    filler = (placed.where((F.col("copies") < MAX_REPEATS) & (F.col("size") > 0))
-              .join(missing, F.col("source").eqNullSafe(F.col("s"))).where(off < F.col("missing"))
-              .groupBy("s").agg(F.min(F.struct(off, "end"))["end"].alias("filler")))
-    copies = F.col("copies") + F.coalesce((F.col("end") == F.col("filler")) & (F.col("size") > 0), F.lit(False)).cast("int")
-    middle = F.col("end") - F.col("size") / 2
-    return (placed.join(filler, F.col("source").eqNullSafe(F.col("s")), "left").withColumn("copies", copies)
-            .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("size") * F.col("copies")).alias("taken"),
-                    F.when(F.col("copies") > 0, F.transform(
-                        F.sequence(F.lit(0), F.col("copies") - 1),
-                        lambda k: due((middle + k * F.col("source_size")) / F.col("target"), F.col("tilt"))))
-                    .otherwise(F.array().cast("array<double>")).alias("positions")))
+    nearest = (placed.where((F.col("copies") < MAX_REPEATS) & (F.col("size") > 0))
+               .join(F.broadcast(left), F.col("source").eqNullSafe(F.col("s"))).where(off < F.col("missing"))
+               .groupBy("s").agg(F.min(F.struct(off, "end", (F.col("target") - F.col("missing") + F.col("size") / 2)
+                                                .alias("middle"))).alias("x")).select("s", "x.end", "x.middle"))
+    return _with_copies(placed, nearest).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+        F.transform("middles", lambda m: due(m / F.col("target"), F.col("tilt"))).alias("positions"))
+
+
+def fill_up(placed: DataFrame) -> DataFrame:
+    """Adds copies until no document fits into what its source still misses.
+
+    The first document that is too long ends a running total, though shorter ones behind it may fit. So the total is
+    begun again over those that are short enough. What is missing then is less than the length of the document that
+    ended the last one, so few rounds are needed.
+    """
+    place = F.col("copies") * F.col("source_size") + F.col("end")  # where the next copy ends
+    by_source = Window.partitionBy("s").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    in_part = Window.partitionBy("s", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        short = (placed.where((F.col("copies") < MAX_REPEATS) & (F.col("size") > 0))
+                 .join(F.broadcast(_missing(placed)), F.col("source").eqNullSafe(F.col("s")))
+                 .where(F.col("size") <= F.col("missing"))
+                 .select("s", "end", "size", "target", "missing", place.alias("place"),
+                         F.floor(place * SLICES / F.col("source_size")).alias("part")))
+        before = (short.groupBy("s", "part").agg(F.sum("size").alias("part_size"))
+                  .select(F.col("s").alias("s2"), F.col("part").alias("part2"),
+                          F.coalesce(F.sum("part_size").over(by_source), F.lit(0)).alias("before")))
+        total = F.col("before") + F.sum("size").over(in_part)
+        more = checkpoint(
+            short.join(before, F.col("s").eqNullSafe(F.col("s2")) & (F.col("part") == F.col("part2")))
+                 .where(F.col("before") < F.col("missing")).withColumn("total", total)
+                 .where(F.col("total") <= F.col("missing"))
+                 .select("s", "end", (F.col("target") - F.col("missing") + F.col("total") - F.col("size") / 2).alias("middle")))
+        if more.isEmpty():
+            return placed
+        placed = checkpoint(_with_copies(placed, more))
+
+
+def _missing(placed: DataFrame) -> DataFrame:
+    return placed.groupBy(F.col("source").alias("s")).agg(
+        (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing"))
+
+
+def _with_copies(placed: DataFrame, more: DataFrame) -> DataFrame:
+    """One more copy of each document in ``more(s, end, middle)``. Empty documents share their end with others."""
+    more = more.withColumnRenamed("end", "at")
+    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("end") == F.col("at")) & (F.col("size") > 0)
+    added = F.col("middle").isNotNull()
+    return (placed.join(more, same, "left")
+            .withColumn("copies", F.col("copies") + added.cast("int"))
+            .withColumn("middles", F.when(added, F.array_append("middles", F.col("middle"))).otherwise(F.col("middles")))
+            .drop("s", "at", "middle"))
 
 
 def due(used, tilt):
