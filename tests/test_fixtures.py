@@ -46,6 +46,12 @@ CASES = [
     (200, _body(G) + " trailing", [], "bad_json", []),
     (200, _body(G) + _body(G), [], "bad_json", []),
     (200, _body(G).replace('"', "'"), [], "bad_json", []),
+    (200, _body(G) + '],"z":[1', [], "bad_json", []),
+    (200, _body(G) + "],[1", [], "bad_json", []),
+    (200, _body(G, '{"date":"2024-01-02","value":"2.5\\n"}'), [1.5], "ok", [1.5]),
+    (200, _body(G, '{"date":"2024-01-02\\n","value":"2"}'), [], "ok", [1.5, 2.0]),
+    (200, _body('{"date":"2024-01-01","value":1e3}', '{"date":"2024-01-02","value":1000.0}'), [1000.0, 1000.0], "ok",
+     [1000.0, 1000.0]),
 ]
 
 
@@ -81,9 +87,11 @@ def test_landing_keeps_raw_text_and_quarantines_the_rest(spark):
         by_id.setdefault(r["payload_id"], []).append((r["pos"], r["date_text"], r["value_text"]))
     assert by_id[7] == [(0, "2024-01-01", "1.5"), (1, "2024-01-02", None)]
     assert by_id[16] == [(0, "2024-01-01", "1.5"), (1, "2024-01-02", "2.5")]
+    assert by_id[25][1][2] == "2.5\n"
+    assert [r[2] for r in by_id[27]] == ["1000", "1000"]
     rejected = {r["payload_id"]: r["verdict"] for r in P.quarantine(df).collect()}
     assert rejected == {10: "empty", 11: "missing_observations", 12: "bad_json", 13: "http_error",
-                        17: "missing_observations", **dict.fromkeys(range(18, 23), "bad_json")}
+                        17: "missing_observations", **dict.fromkeys(range(18, 25), "bad_json")}
 
 
 def test_alignment(spark):

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Signed decimal with optional exponent, or a signed nan / inf / infinity in any case.
-NUMERIC_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
-SPECIAL_PATTERN = r"^[+-]?(?i:nan|inf|infinity)$"
+# Signed decimal with optional exponent, or a signed nan / inf / infinity in any case. A final line break is no part
+# of a number, so the patterns end with \z: $ would also match before it.
+NUMERIC_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
+SPECIAL_PATTERN = r"^[+-]?(?i:nan|inf|infinity)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,8 +33,8 @@ def numeric_value(c: Column | str) -> Column:
     t = F.trim(_col(c))
     lowered = F.lower(t)
     special = (
-        F.when(lowered.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(lowered.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
+        F.when(lowered.rlike(r"^[+-]?nan\z"), F.lit(float("nan")))
+        .when(lowered.rlike(r"^-inf(inity)?\z"), F.lit(float("-inf")))
         .otherwise(F.lit(float("inf")))
     )
     return (

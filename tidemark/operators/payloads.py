@@ -160,10 +160,12 @@ def landed_records(payloads: DataFrame) -> DataFrame:
     array: its 0-based ``pos`` and its date and value as text (NULL when the
     key is absent or JSON null; a JSON number in its shortest text form).
     """
+    kind, text = F.col("value_kind"), F.col("value_text")
+    shortest = F.regexp_replace(text, r"\.0(?=E|\z)", "")  # 1e3 was read as 1000.0
     return (_records(payloads)
             .select(*PAYLOAD_KEYS, F.inline("records"))
             .select(*PAYLOAD_KEYS, "pos", "date_text",
-                    F.when(F.col("value_kind") != "missing", F.col("value_text")).alias("value_text")))
+                    F.when(kind == "number", shortest).when(kind != "missing", text).alias("value_text")))
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ BODY_SCHEMA = T.StructType([
     ]))),
 ])
 
-# A body is read as the only element of an array, so text after it makes the whole invalid.
+# A body is read as the only element of an array, so text after it makes the whole invalid. ``parse_bodies`` counts that
+# array, since a body could close it and open another.
 _WRAPPED_SCHEMA = T.StructType([
     T.StructField("bodies", T.ArrayType(BODY_SCHEMA)),
     T.StructField(CORRUPT, T.StringType()),
@@ -158,9 +159,12 @@ def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
     parsed = F.from_json(F.concat(F.lit('{"bodies":['), F.col(body), F.lit("]}")), _WRAPPED_SCHEMA, _STRICT_JSON)
     df = (payloads.withColumn("_wrapped", parsed)
           .withColumn("_parsed", F.try_element_at("_wrapped.bodies", F.lit(1))))
-    typed = F.col(f"_wrapped.{CORRUPT}").isNull() & F.coalesce(F.size("_wrapped.bodies") == 1, F.lit(False))
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("[["), F.col(body), F.lit("]]"))) == 1, F.lit(False))
+    df = df.withColumn("_single", single)
+    typed = (F.col("_single") & F.col(f"_wrapped.{CORRUPT}").isNull()
+             & F.coalesce(F.size("_wrapped.bodies") == 1, F.lit(False)))
     several = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    loose = F.when(F.size(F.try_variant_get(several, "$", "array<variant>")) == 1,
+    loose = F.when(F.col("_single") & (F.size(F.try_variant_get(several, "$", "array<variant>")) == 1),
                    F.try_variant_get(several, "$[0]", "variant"))
     json_valid = F.col(body).isNotNull() & (typed | loose.isNotNull())
     loose_obs = F.when(F.schema_of_variant(loose).startswith("OBJECT"),
@@ -171,4 +175,4 @@ def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
     count = F.col("_parsed.count")
     declared = F.when(typed & F.schema_of_variant(count).isin(*_INTEGER_TYPES),
                       F.try_variant_get(count, "$", "bigint"))
-    return evaluate_once(df, json_valid=json_valid, declared_count=declared, records=records).drop("_parsed", "_wrapped")
+    return evaluate_once(df, json_valid=json_valid, declared_count=declared, records=records).drop("_parsed", "_wrapped", "_single")
