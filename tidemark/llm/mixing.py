@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD, checkpoint
+from tidemark.llm.common import WORD, checkpoint, without
 
 #: No source is taken more often than this.
 MAX_REPEATS = 3
@@ -53,7 +53,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame) -> DataFrame:
             .select("source", "source_size", "target", "tilt"))
 
 
-def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
+def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, source)`` of every document with its part in the mix.
 
     Adds ``size`` (words), ``source_size``, the source's ``target``, ``taken`` (words the mix takes, repeats
@@ -61,13 +62,13 @@ def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     ``weights(source, weight, tilt)`` has a row for each source, its weight above 0 and its tilt from -1 to 1;
     by default ``rotating_weights``. A source gives copies as long as any fits into its target whole, and once
     more the document that comes nearest to filling what is left. The same input and seed give the same plan, however
-    the input is partitioned.
+    the input is partitioned. ``carry`` names further columns of ``docs`` to keep.
     """
     draw = F.xxhash64("doc_id", F.lit(seed))
     sized = checkpoint(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
                         .alias("size"), draw.alias("draw"),
-                        F.pmod(F.shiftright(draw, 40), F.lit(SLICES)).alias("slice")))
+                        F.pmod(F.shiftright(draw, 40), F.lit(SLICES)).alias("slice"), *carry))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     by_source = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("s"), F.col("slice").alias("i"),
@@ -83,66 +84,72 @@ def mixing_plan(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
               .withColumn("end", F.col("end") + F.col("before"))
               .withColumn("copies", F.when(F.col("target") > 0, F.greatest(F.lit(0), F.least(F.lit(MAX_REPEATS), fit)))
                           .otherwise(0).cast("int"))
-              .select("doc_id", "source", "size", "source_size", "target", "tilt", "end", "copies"))
-
-    placed = fill_up(placed.withColumn("middles", F.when(F.col("copies") > 0, F.transform(
-        F.sequence(F.lit(0), F.col("copies") - 1), lambda k: F.col("end") - F.col("size") / 2 + k * F.col("source_size")))
-        .otherwise(F.array().cast("array<double>"))))
-    left = _missing(placed)
-    off = F.abs(F.col("missing") - F.col("size"))
-    nearest = (placed.where((F.col("copies") < MAX_REPEATS) & (F.col("size") > 0))
-               .join(F.broadcast(left), F.col("source").eqNullSafe(F.col("s"))).where(off < F.col("missing"))
-               .groupBy("s").agg(F.min(F.struct(off, "end", (F.col("target") - F.col("missing") + F.col("size") / 2)
-                                                .alias("middle"))).alias("x")).select("s", "x.end", "x.middle"))
-    return _with_copies(placed, nearest).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-        F.transform("middles", lambda m: due(m / F.col("target"), F.col("tilt"))).alias("positions"))
-
-
-def fill_up(placed: DataFrame) -> DataFrame:
-    """Adds copies until no document fits into what its source still misses.
-
-    The first document that is too long ends a running total, though shorter ones behind it may fit. So the total is
-    begun again over those that are short enough. What is missing then is less than the length of the document that
-    ended the last one, so few rounds are needed.
+              .select("doc_id", "source", "slice", "size", "source_size", "target", "tilt", "end", "copies", *carry))
+
+    middles = F.when(F.col("copies") > 0, F.transform(
+        F.sequence(F.lit(0), F.col("copies") - 1), lambda k: F.col("end") - F.col("size") / 2 + k * F.col("source_size"))
+        ).otherwise(F.array().cast("array<double>"))
+    # Documents with words end at different places of their source's order, so that place names them.
+    more = extra_copies(placed).select(F.col("source").alias("s"), F.col("end").alias("at"), "middles")
+    return (placed.withColumn("own", middles)
+            .join(more, F.col("source").eqNullSafe(F.col("s")) & (F.col("end") == F.col("at")) & (F.col("size") > 0), "left")
+            .withColumn("all", F.concat("own", F.coalesce("middles", F.array().cast("array<double>"))))
+            .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.size("all")).alias("taken"),
+                    F.transform("all", lambda m: due(m / F.col("target"), F.col("tilt"))).alias("positions"), *carry))
+
+
+def extra_copies(placed: DataFrame) -> DataFrame:
+    """Copies that fill what each source still misses: ``(source, end, middles)`` of the documents to take again.
+
+    The first document that is too long ends a running total, though shorter ones behind it may fit. So copies to spare
+    are counted by source and size, and each source's sizes are gone through from the longest down: as many copies of
+    a size are taken as fit. What is missing then is less than any document left, and one more copy of the shortest of
+    them is taken if that comes nearer to the target. Only sizes below twice what is missing matter, which is less than
+    the length of one document, so a source's list is short however many documents it has.
     """
-    place = F.col("copies") * F.col("source_size") + F.col("end")  # where the next copy ends
-    by_source = Window.partitionBy("s").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    in_part = Window.partitionBy("s", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    while True:
-        short = (placed.where((F.col("copies") < MAX_REPEATS) & (F.col("size") > 0))
-                 .join(F.broadcast(_missing(placed)), F.col("source").eqNullSafe(F.col("s")))
-                 .where(F.col("size") <= F.col("missing"))
-                 .select("s", "end", "size", "target", "missing", place.alias("place"),
-                         F.floor(place * SLICES / F.col("source_size")).alias("part")))
-        before = (short.groupBy("s", "part").agg(F.sum("size").alias("part_size"))
-                  .select(F.col("s").alias("s2"), F.col("part").alias("part2"),
-                          F.coalesce(F.sum("part_size").over(by_source), F.lit(0)).alias("before")))
-        total = F.col("before") + F.sum("size").over(in_part)
-        more = checkpoint(
-            short.join(before, F.col("s").eqNullSafe(F.col("s2")) & (F.col("part") == F.col("part2")))
-                 .where(F.col("before") < F.col("missing")).withColumn("total", total)
-                 .where(F.col("total") <= F.col("missing"))
-                 .select("s", "end", (F.col("target") - F.col("missing") + F.col("total") - F.col("size") / 2).alias("middle")))
-        if more.isEmpty():
-            return placed
-        placed = checkpoint(_with_copies(placed, more))
-
-
-def _missing(placed: DataFrame) -> DataFrame:
-    return placed.groupBy(F.col("source").alias("s")).agg(
+    missing = placed.groupBy(F.col("source").alias("s")).agg(
         (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing"))
-
-
-def _with_copies(placed: DataFrame, more: DataFrame) -> DataFrame:
-    """One more copy of each document in ``more(s, end, middle)``. Empty documents share their end with others."""
-    more = more.withColumnRenamed("end", "at")
-    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("end") == F.col("at")) & (F.col("size") > 0)
-    added = F.col("middle").isNotNull()
-    return (placed.join(more, same, "left")
-            .withColumn("copies", F.col("copies") + added.cast("int"))
-            .withColumn("middles", F.when(added, F.array_append("middles", F.col("middle"))).otherwise(F.col("middles")))
-            .drop("s", "at", "middle"))
+    spare = (placed.where((F.col("copies") < MAX_REPEATS) & (F.col("size") > 0))
+             .join(missing, F.col("source").eqNullSafe(F.col("s"))).where(F.col("size") < 2 * F.col("missing"))
+             .select("source", "size", "slice", "end", "target", "missing", (MAX_REPEATS - F.col("copies")).alias("spare")))
+    counts = spare.groupBy("source", "size", "slice").agg(
+        F.sum("spare").alias("n"), F.first("target").alias("target"), F.first("missing").alias("missing"))
+    lists = (counts.groupBy("source", "size").agg(F.sum("n").alias("n"), F.first("target").alias("target"),
+                                                  F.first("missing").alias("missing"))
+             .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"),
+                                    F.first("target").alias("target"), F.first("missing").alias("missing")))
+
+    def step(state, x):
+        take = F.least(x["n"], F.floor(state["missing"] / x["size"]))
+        entry = F.struct(x["size"].alias("size"), take.alias("take"), state["missing"].alias("missing"))
+        return F.struct((state["missing"] - take * x["size"]).alias("missing"),
+                        F.when(take < x["n"], entry).otherwise(state["left"]).alias("left"),
+                        F.when(take > 0, F.array_append(state["taken"], entry)).otherwise(state["taken"]).alias("taken"))
+
+    entry = "struct<size:bigint,take:bigint,missing:double>"
+    start = F.struct(F.col("missing").cast("double").alias("missing"), F.lit(None).cast(entry).alias("left"),
+                     F.array().cast(f"array<{entry}>").alias("taken"))
+    nearer = F.col("x.left.size") < 2 * F.col("x.missing")
+    once_more = F.when(nearer, F.array(F.struct(F.col("x.left.size").alias("size"), (F.col("x.left.take") + 1).alias("take"),
+                                                F.col("x.left.missing").alias("missing"))))
+    entries = F.concat(F.filter("x.taken", lambda e: ~F.coalesce(nearer & (e["size"] == F.col("x.left.size")), F.lit(False))),
+                       F.coalesce(once_more, F.array().cast(f"array<{entry}>")))
+    chosen = (lists.withColumn("x", F.aggregate("sizes", start, step))
+              .select(F.col("source").alias("s"), F.inline(entries)).withColumnRenamed("size", "z"))
+    # Which copies of a size: the first in the source's random order, counted in slices of it.
+    by_size = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    first = (counts.select("source", "size", "slice", F.coalesce(F.sum("n").over(by_size), F.lit(0)).alias("before"))
+             .join(chosen, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
+             .where("before < take").select("s", "z", F.col("slice").alias("i"), "before", "take",
+                                            F.col("missing").alias("room")))
+    in_slice = Window.partitionBy("source", "size", "slice").orderBy("end").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.least("upto", "take")
+    number = F.sequence(F.col("upto") - F.col("spare"), upto - 1)
+    return (spare.join(first, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
+                       & (F.col("slice") == F.col("i")))
+            .withColumn("upto", F.col("before") + F.sum("spare").over(in_slice)).where("upto - spare < take")
+            .select("source", "end", F.transform(
+                number, lambda k: F.col("target") - F.col("room") + (k + 0.5) * F.col("size")).alias("middles")))
 
 
 def due(used, tilt):
@@ -157,10 +164,19 @@ def due(used, tilt):
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as the plan takes it, in the order of training.
 
-    Returns the columns of ``docs``. ``doc_id`` must identify documents; rows with a NULL id are left out.
+    Returns the columns of ``docs`` and ``position``, the training time from 0 to 1. Files are not read in the order
+    they were written in, so sort by it where order matters. Rows with a NULL or repeated id each count for
+    themselves; of rows that are equal in every column one text is moved, and the plan's copies of all are made of it.
     """
-    plan = mixing_plan(docs, weights, seed).select("doc_id", F.explode("positions").alias("__position"))
-    return docs.join(plan, "doc_id").sort("__position", "doc_id").select(docs.columns)
+    docs = without(docs, "position")
+    whole = [f"`{c}`" for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    row = docs.withColumn("__row", F.xxhash64(*whole))
+    plan = (mixing_plan(row, weights, seed, ("__row",)).where(F.size("positions") > 0)
+            .select(F.col("doc_id").alias("__id"), F.col("__row").alias("__same"), "positions"))
+    same = (F.col("__row") == F.col("__same")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    return (row.dropDuplicates(["doc_id", "__row"]).join(plan, same)
+            .select(*(f"`{c}`" for c in docs.columns), F.explode("positions").alias("position"))
+            .sort("position", "doc_id"))
 
 
 def source_mix(spark, root: str) -> DataFrame:
