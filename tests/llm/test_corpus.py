@@ -293,9 +293,44 @@ def test_output_columns_replace_clashing_ones(docs):
     assert "SCORE" not in quality.score(clash, quality.train(docs, docs.selectExpr("doc_id", "1 AS quality"))).columns
 
 
-def test_pipeline_keeps_columns_and_round_trips(spark, small_root):
+def test_columns_named_like_inner_ones_pass_through(docs):
+    """Every operator on documents that have columns of names it uses itself."""
+    names = ["group", "bucket", "entries", "hashes", "s", "i", "at", "size", "slice", "end", "copies", "target", "n", "failed",
+             "node", "component", "key", "fingerprints", "row", "host", "digest", "passages", "doc", "part"]
+    extra = docs.withColumns({n: F.lit("own") for n in names})
+    model, labels = bpe.read_model(), docs.selectExpr("doc_id", "1 AS quality")
+    for result in (simhash.near_duplicates(extra), simhash.drop_near_duplicates(extra), repeats.remove_repeats(extra),
+                   mixing.mix_sources(extra), bpe.encode(extra, model), bpe.round_trip(extra, model), rules.judge(extra),
+                   order_minhash.fingerprints(extra), quality.score(extra, quality.train(docs, labels)),
+                   token_counts.count_tokens(extra, {"a": -1.0}), licences.scan_licences(extra.withColumnRenamed("source", "path"))):
+        rows = result.collect()
+        assert rows and {r[n] for r in rows for n in names if n in result.columns} <= {"own"}
+
+
+def test_mix_counts_every_row_for_itself(spark):
+    """Rows with NULL ids, with one id for different texts, and rows repeated as a whole."""
+    rows = [(None, "a b c", "x")] * 2 + [(None, "d e f", "x"), (1, "g h i", "x"), (1, "j k l", "x"), (2, None, "x"), (3, "m n o", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights = spark.createDataFrame([("x", 5.0, 0.0), (None, 1.0, 0.0)], "source string, weight double, tilt double")
+    mixed = mixing.mix_sources(docs, weights).where("text IS NOT NULL")
+    assert Counter((r.doc_id, r.text, r.source) for r in mixed.collect()) == Counter(r for r in rows if r[1])
+
+
+def test_tokens_follow_the_order_of_training(spark, scratch, small_root):
+    """Written and read in several files, as the pipeline does between its stages."""
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
+    mixed = corpus_pipeline.mix_by_weight(spark, docs, small_root)
+    planned = [(r.doc_id, r.position) for r in mixed.collect()]
+    assert planned == sorted(planned, key=lambda x: x[1]) and len(planned) > len({i for i, _ in planned})
+    folder = f"{scratch}/order-{random.random()}"
+    mixed.repartition(5).write.parquet(folder)
+    tokens = corpus_pipeline.to_tokens(spark, spark.read.parquet(folder), small_root).sort("position", "doc_id")
+    assert [(r.doc_id, r.position) for r in tokens.collect()] == planned
+
+
+def test_pipeline_keeps_columns_and_round_trips(spark, small_root):
+    docs = spark.read.parquet(f"{small_root}/documents.parquet").withColumn("group", F.lit(1))
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        assert stage(spark, docs, small_root).columns == docs.columns
+        assert [c for c in stage(spark, docs, small_root).columns if c != "position"] == docs.columns
     result = corpus_pipeline.run(spark, small_root).collect()
     assert result and all(r.intact and len(r.tokens) == 4 * r.n_tokens for r in result)

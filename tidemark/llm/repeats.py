@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = without(docs, "n_words", "n_removed")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups, buckets = total // GROUP_BYTES + 1, total // BUCKET_BYTES + 1
-    grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    grouped = docs.withColumn("__group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
     schema = with_columns(docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()))
 
     def probe(key: tuple, table: pa.Table) -> pa.Table:
@@ -168,7 +168,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def shared(entries: DataFrame) -> DataFrame:
         return entries.groupBy("bucket").applyInArrow(_shared, _SHARED).groupBy("group")
 
-    texts_of = grouped.groupBy("group")
+    texts_of = grouped.groupBy("__group")
     anchors = shared(texts_of.applyInArrow(probe, _ENTRIES))
     repeats = shared(texts_of.cogroup(anchors).applyInArrow(extend, _ENTRIES))
     return texts_of.cogroup(repeats).applyInArrow(remove, schema)
