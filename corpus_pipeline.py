@@ -1,7 +1,8 @@
 """From raw documents to the token stream of a training run.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; between stages the documents are written as Parquet
-and read again, so a lost executor never repeats more than one stage. All stages but the last keep the columns.
+and read again, so a lost executor never repeats more than one stage. All stages but the last keep the columns; from
+mixing on, ``position`` says when in the training a document is due.
 """
 
 from __future__ import annotations
@@ -33,19 +34,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes documents as often as their source's target asks and puts them in the order of training."""
+    """Takes documents as often as their source's target asks and gives each copy its ``position`` in the training."""
     return mixing.mix_sources(docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again.
 
-    Texts are compared by digest, so that a row need not hold its text twice.
+    Texts are compared by digest, so that a row need not hold its text twice. Training reads the rows by ``position``;
+    documents that were not mixed have none.
     """
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    texts = docs.select("doc_id", "source", "lang", "text", digest.alias("digest"))
+    position = F.col("position") if "position" in docs.columns else F.lit(None).cast("double").alias("position")
+    texts = docs.select("doc_id", "source", "lang", position, "text", digest.alias("digest"))
     return bpe.round_trip(texts, bpe.read_model()).select(
-        "doc_id", "source", "lang", "n_tokens", "tokens", (F.sha2("text", 256) == F.col("digest")).alias("intact"))
+        "doc_id", "source", "lang", "position", "n_tokens", "tokens",
+        (F.sha2("text", 256) == F.col("digest")).alias("intact"))
 
 
 STAGES = [
