@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.session import checkpoint_root
@@ -94,3 +95,32 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key) -> Iterator[dict[str, np.
 
 def _joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     return {n: np.concatenate([p[n] for p in parts]) for n in parts[0]}
+
+
+def in_parts(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` cut into ranges of the ``order`` columns, numbered in ``part``, and kept in the checkpoint folder.
+
+    The part is stored with each row, so a range that is read again is the same one.
+    """
+    return checkpoint(df.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+
+
+def running_totals(parts: DataFrame, group: str, order: list[str], **columns: Column) -> DataFrame:
+    """Running totals of ``columns`` over each ``group`` in ``order``, the row itself included.
+
+    ``parts`` comes from ``in_parts`` by group and order. Each part adds up its own rows; the few totals of the parts
+    then say where each begins. So a group that holds most rows is spread over as many tasks as any. Each total ``x``
+    comes with ``x_all``, the total of the whole group. ``group`` must not be NULL; a struct of a column may hold one.
+    """
+    inside = Window.partitionBy(group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("g").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("g")
+    starts = (parts.groupBy(F.col(group).alias("g"), F.col("part").alias("p"))
+              .agg(*(F.sum(c).alias(n) for n, c in columns.items()))
+              .select("g", "p", *(F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{n}_before") for n in columns),
+                      *(F.sum(n).over(whole).alias(f"{n}_all") for n in columns)))
+    kept = [c for c in parts.columns if c not in columns]
+    return (parts.select(*kept, *(F.sum(c).over(inside).alias(n) for n, c in columns.items()))
+            .join(starts, (F.col(group) == F.col("g")) & (F.col("part") == F.col("p")))
+            .select(*kept, *((F.col(n) + F.col(f"{n}_before")).alias(n) for n in columns),
+                    *(f"{n}_all" for n in columns)))
