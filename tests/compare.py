@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("indicator_catalog", "panels", "fetch_runs", "payloads", "observations", "tone_records")
+TABLES = ("indicator_catalog", "panels", "fetch_runs", "payloads", "observations", "tone_records", "events")
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

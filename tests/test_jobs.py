@@ -1,6 +1,7 @@
 """Publishing jobs: idempotent landing, vintage merges, index records and snapshot versions."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -11,9 +12,9 @@ from tidemark.plans import feed, ingest, jobs, runs
 from tidemark.sinks import publish
 from tidemark.sinks.batches import read_table
 from tidemark.sources.responses import landed_payloads, write_responses
-from tidemark.sources.tables import TONE_RECORDS_SCHEMA
+from tidemark.sources.tables import OBSERVATIONS_SCHEMA, TONE_RECORDS_SCHEMA
 from tidemark.streaming import jobs as live
-from tests.compare import assert_same, spark_rows
+from tests.compare import assert_same, duck, spark_rows
 
 
 def _out(scratch):
@@ -45,6 +46,43 @@ def test_merge_in_slices_equals_batch_upsert(spark, scratch, small_root):
     assert jobs.merge_observations(obs, store) is False
 
 
+def test_many_small_merges_equal_one(spark, scratch, small_root):
+    """In any order, with overlaps and repeats; a small merge rewrites few buckets."""
+    store, obs = _out(scratch), spark.read.parquet(f"{small_root}/observations.parquet")
+    part = F.pmod(F.xxhash64("obs_date", "loaded_at"), F.lit(10))
+    for i in (3, 9, 0, 7, 3, 1, 5, 8, 2, 6, 4):
+        jobs.merge_observations(obs.where(part.isin(i, (i + 1) % 10)), store)
+    expected = spark_rows(feed.observations_upsert(spark, small_root))
+    assert_same(jobs.current_from_store(spark, store).select(*expected.columns), expected)
+    read = len(jobs.current_from_store(spark, store).inputFiles())
+    written = len(glob.glob(f"{store}/current/data/*/_bucket=*"))
+    one = obs.where("obs_date IS NOT NULL").limit(1).withColumn("realtime_start", F.lit("2030-01-01").cast("date"))
+    assert jobs.merge_observations(one, store, "b1") and not jobs.merge_observations(one, store, "b1")
+    assert len(glob.glob(f"{store}/current/data/*/_bucket=*")) == written + 1
+    assert len(jobs.current_from_store(spark, store).inputFiles()) == read
+
+
+def test_history_matches_result_sql(spark, scratch, root):
+    assert_same(jobs.observations_history(spark, root), duck(root, feed.OBSERVATIONS_HISTORY_SQL))
+    store, obs = _out(scratch), spark.read.parquet(f"{root}/observations.parquet")
+    newest_first = F.col("loaded_at") > "2025-06-01"
+    assert jobs.merge_history(obs.where(newest_first), store) and jobs.merge_history(obs.where(~newest_first), store)
+    assert not jobs.merge_history(obs.where(newest_first), store)
+    assert_same(jobs.history_from_store(spark, store), duck(root, feed.OBSERVATIONS_HISTORY_SQL))
+
+
+def test_a_late_vintage_splits_a_stretch(spark, scratch):
+    store = _out(scratch)
+
+    def merge(*rows):
+        jobs.merge_history(spark.createDataFrame([(1, "S", dt.date(2024, 1, 1), v, dt.date(2024, m, 1), dt.datetime(2024, m, 1)) for v, m in rows],
+                                                 OBSERVATIONS_SCHEMA), store)
+        return [(r.valid_from.month, str(r.valid_to), r.value) for r in jobs.history_from_store(spark, store).orderBy("valid_from").collect()]
+
+    assert merge(("5", 1), (" 5 ", 3), (None, 7)) == [(1, "2024-06-30", "5"), (7, "9999-12-31", None)]
+    assert merge(("5.0", 2), (None, 8)) == [(1, "2024-01-31", "5"), (2, "2024-02-29", "5.0"), (3, "2024-06-30", "5"), (7, "9999-12-31", None)]
+
+
 def test_index_rerun_replaces_published_records(spark, scratch, small_root):
     out = _out(scratch)
     report = jobs.run_index_job(spark, small_root, out, batch_id="b1")

@@ -92,11 +92,27 @@ def pivot_series(long: DataFrame, series: Sequence[str], keys: Sequence[str] = P
 
 
 def forward_fill(panel: DataFrame, features: Sequence[str], keys: Sequence[str] = PANEL,
-                 date_col: str = "date") -> DataFrame:
-    """Carry each feature's last non-NULL value forward, with no staleness limit."""
-    w = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
-    filled = {f: F.last(f, ignorenulls=True).over(w) for f in features}
-    return panel.withColumns(filled)
+                 date_col: str = "date", bucket: Column | None = None) -> DataFrame:
+    """Carry each feature's last non-NULL value forward, with no staleness limit.
+
+    By default one task fills one panel, which a calendar bounds. A panel of many more rows is filled in buckets:
+    ``bucket`` must never fall as ``date_col`` rises, such as the hour of a time stamp. Each bucket is filled by itself,
+    and what earlier buckets ended with is carried over their last values alone. ``keys`` may then be empty.
+    """
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+        return panel.withColumns({f: F.last(f, ignorenulls=True).over(w) for f in features})
+    rows = panel.withColumn("_bucket", bucket)
+    ends = rows.groupBy(*keys, "_bucket").agg(
+        *(F.max_by(f, F.when(F.col(f).isNotNull(), F.col(date_col))).alias(f) for f in features))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*(F.col(k).alias(f"_key{i}") for i, k in enumerate([*keys, "_bucket"])),
+                          *(F.last(f, ignorenulls=True).over(earlier).alias(f"_before{i}") for i, f in enumerate(features)))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate([*keys, "_bucket"])])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.withColumns({f: F.last(f, ignorenulls=True).over(inside) for f in features})
+    return filled.join(carried, same).select(*(
+        F.coalesce(c, f"_before{list(features).index(c)}").alias(c) if c in features else F.col(c) for c in panel.columns))
 
 
 def complete_cases(panel: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -56,8 +56,12 @@ def daily_tone(tone: DataFrame, start=None, end=None) -> DataFrame:
     with ``ECON_`` exactly. Records without tone or volume count in
     ``records`` but not in the tone.
     """
-    return (economic_records(tone, start, end)
-            .groupBy("panel_id", "date")
+    return tone_of_records(economic_records(tone, start, end))
+
+
+def tone_of_records(records: DataFrame) -> DataFrame:
+    """The daily tone of ``economic_records``."""
+    return (records.groupBy("panel_id", "date")
             .agg(F.sum("tv").alias("tv"), F.sum("vol").alias("vol"), F.count(F.lit(1)).alias("records"))
             .select("panel_id", "date", tone_from_sums(F.col("tv"), F.col("vol")).alias("tone"), "records"))
 

@@ -66,6 +66,45 @@ def current_observations(obs: DataFrame) -> DataFrame:
     return current_from_vintages(vintage_rows(obs))
 
 
+def current_rows(obs: DataFrame) -> DataFrame:
+    """Observations as rows of a current table that can be merged further (see ``merge_current``)."""
+    return merge_current(dated(obs).select(*KEY, "value", "realtime_start", "loaded_at", F.array("realtime_start").alias("starts")))
+
+
+def merge_current(rows: DataFrame) -> DataFrame:
+    """Of rows with the same key, the one that ``current_observations`` would choose, with the starts of all vintages.
+
+    Merging in any order and any number of steps gives the same rows as merging everything at once.
+    """
+    win = F.max(F.struct("realtime_start", "loaded_at", "value"))
+    return (rows.groupBy(*KEY).agg(win.alias("w"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("starts"))
+            .select(*KEY, "w.value", "w.realtime_start", "w.loaded_at", "starts"))
+
+
+def current_view(rows: DataFrame) -> DataFrame:
+    """The current table, as ``current_observations`` gives it, from merged rows."""
+    return rows.select(*KEY, F.trim("value").alias("value"), "realtime_start", "loaded_at", F.size("starts").alias("vintages"))
+
+
+def dated_vintages(rows: DataFrame) -> DataFrame:
+    """One row per vintage with ``opens``, whether the value differs from that of the vintage before, and ``valid_to``.
+
+    ``valid_to`` is the day before the value next changes, 9999-12-31 if it never does. Takes observations or earlier
+    results of its own, and gives the same rows in however many steps they are merged.
+    """
+    by_start = Window.partitionBy(*KEY).orderBy("realtime_start")
+    value = F.struct(F.trim("value"))  # a struct tells a NULL value from no vintage before
+    before = F.lag(value).over(by_start)
+    changes = vintage_rows(rows).withColumn("opens", before.isNull() | ~before.eqNullSafe(value))
+    following = F.min(F.when(F.col("opens"), F.col("realtime_start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+    return changes.withColumn("valid_to", F.coalesce(F.date_sub(following, 1), F.lit("9999-12-31").cast("date")))
+
+
+def value_history(vintages: DataFrame) -> DataFrame:
+    """Which value of each observation was valid from when to when, without gaps or overlaps."""
+    return vintages.where("opens").select(*KEY, F.col("realtime_start").alias("valid_from"), "valid_to", F.trim("value").alias("value"))
+
+
 def revision_summary(obs: DataFrame) -> DataFrame:
     """Keys revised at least once: first and latest value, and the change."""
     v = vintage_rows(obs)

@@ -142,3 +142,16 @@ g AS (SELECT *, obs_date - lag(obs_date) OVER (PARTITION BY panel_id, series_id
 SELECT panel_id, series_id, frequency, count(*) AS dates, count(*) FILTER (WHERE off) AS off_calendar,
        CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM g GROUP BY panel_id, series_id, frequency"""
+
+OBSERVATIONS_HISTORY_SQL = """WITH v AS (
+  SELECT panel_id, series_id, obs_date, realtime_start, trim(value) AS value FROM (
+    SELECT *, row_number() OVER (PARTITION BY panel_id, series_id, obs_date, realtime_start
+                                 ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+    FROM observations WHERE obs_date IS NOT NULL) WHERE rn = 1),
+c AS (SELECT *, lag(value) OVER w AS before, row_number() OVER w AS i FROM v
+      WINDOW w AS (PARTITION BY panel_id, series_id, obs_date ORDER BY realtime_start)),
+s AS (SELECT * FROM c WHERE i = 1 OR value IS DISTINCT FROM before)
+SELECT panel_id, series_id, obs_date, realtime_start AS valid_from,
+       CAST(coalesce(lead(realtime_start) OVER (PARTITION BY panel_id, series_id, obs_date ORDER BY realtime_start) - 1,
+                     DATE '9999-12-31') AS DATE) AS valid_to, value
+FROM s"""

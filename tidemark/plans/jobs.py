@@ -17,6 +17,7 @@ from tidemark.plans import runs as R
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sinks import publish as S
 from tidemark.sinks.batches import new_batch_id, read_table, write_batch
+from tidemark.sinks.keyed import KeyedTable
 from tidemark.sources.responses import landed_payloads
 from tidemark.sources.tables import Tables
 
@@ -47,46 +48,64 @@ def landed_records(spark: SparkSession, out: str) -> DataFrame | None:
     return None if t is None else t.drop("batch", "attempt")
 
 
-def merge_observations(obs: DataFrame, store: str, batch_id: str | None = None, compare: bool = True) -> bool:
-    """Merge a slice of the vintage feed into the persistent store at ``store``.
+def current_store(spark: SparkSession, store: str, by: list[str] | None = None) -> KeyedTable:
+    """The persistent current table at ``store``, bucketed by its key or by the columns ``by``."""
+    return KeyedTable(spark, f"{store}/current", by or V.KEY)
 
-    The store keeps one row per key and vintage (the row loaded last), as
-    an append-only set of committed batches; the current table is derived
-    on read. Only rows that change some vintage are written, so merging the
-    same input again writes nothing. Rows without obs_date go to quarantine.
-    With ``compare=False`` the slice is added without reading the store, as
-    suits a stream: known vintages are then stored again, which readers undo.
+
+def merge_observations(obs: DataFrame, store: str, batch_id: str | None = None, by: list[str] | None = None) -> bool:
+    """Merge a slice of the vintage feed into the current table at ``store``.
+
+    Slices may come in any size and order. Only the buckets that a slice changes are written again, so merging the same
+    slice twice writes nothing. Rows without obs_date go to a quarantine.
     """
     spark = obs.sparkSession
-    batch_id = batch_id or new_batch_id()
-    rows = V.vintage_rows(obs)
-    existing = read_table(spark, f"{store}/vintages") if compare else None
-    if existing is not None:
-        old = (V.vintage_rows(existing.drop("batch", "attempt"), prepartitioned=False)
-               .select(*V.KEY, "realtime_start", F.struct("loaded_at", "value").alias("old")))
-        rows = (rows.join(old, [*V.KEY, "realtime_start"], "left")
-                .where(F.col("old").isNull() | (F.struct("loaded_at", "value") > F.col("old")))
-                .drop("old"))
-    rows = rows.persist()
-    wrote = False
-    if rows.limit(1).count():
-        wrote = write_batch(rows, f"{store}/vintages", batch_id)
-    bad = V.undated(obs)
-    known = read_table(spark, f"{store}/quarantine") if compare else None
+    changed = current_store(spark, store, by).merge(V.current_rows(obs), V.merge_current, batch_id)
+    set_aside(V.undated(obs), store, batch_id)
+    return changed
+
+
+def set_aside(bad: DataFrame, store: str, batch_id: str | None) -> None:
+    """Adds rows to the quarantine of ``store`` unless it holds the same ones."""
+    known = read_table(bad.sparkSession, f"{store}/quarantine")
     if known is not None:
         bad = bad.subtract(known.select(bad.columns))
-    if bad.limit(1).count():
-        write_batch(bad, f"{store}/quarantine", batch_id)
-    rows.unpersist()
-    return wrote
+    if not bad.isEmpty():
+        write_batch(bad, f"{store}/quarantine", batch_id or new_batch_id())
 
 
 def current_from_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current table of a vintage store."""
-    v = read_table(spark, f"{store}/vintages")
-    if v is None:
-        return None
-    return V.current_from_vintages(V.vintage_rows(v.drop("batch", "attempt"), prepartitioned=False))
+    """The current table at ``store``, or None before the first merge."""
+    rows = current_store(spark, store).read()
+    return None if rows is None else V.current_view(rows)
+
+
+def merge_history(obs: DataFrame, store: str, batch_id: str | None = None) -> bool:
+    """Merge a slice of the vintage feed into the persistent history of values at ``store``.
+
+    A late vintage may split a stretch of equal values, so the table keeps every vintage and marks those that open one.
+    """
+    table = KeyedTable(obs.sparkSession, f"{store}/history", V.KEY)
+    changed = table.merge(V.dated_vintages(obs), V.dated_vintages, batch_id)
+    set_aside(V.undated(obs), store, batch_id)
+    return changed
+
+
+def history_from_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """Which value was valid from when to when, or None before the first merge."""
+    rows = KeyedTable(spark, f"{store}/history", V.KEY).read()
+    return None if rows is None else V.value_history(rows)
+
+
+def observations_history(spark: SparkSession, root: str, loads: int = 3) -> DataFrame:
+    """The history of every observation's value, kept as a table that the feed is merged into load by load, as it arrives."""
+    obs, store = Tables(spark, root).observations, scratch_path(spark, "history")
+    arrival = F.unix_micros("loaded_at")
+    cuts = obs.select(F.percentile_approx(arrival, [i / loads for i in range(1, loads)])).first()[0] or []
+    load = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda c: c < arrival))
+    for i in range(len(cuts) + 1):
+        merge_history(obs.where(load == i), store)
+    return history_from_store(spark, store)
 
 
 def run_index_job(spark: SparkSession, root: str, out: str, batch_size: int | None = I.BATCH,

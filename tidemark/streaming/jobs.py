@@ -13,8 +13,10 @@ from tidemark.operators import align as A
 from tidemark.operators import payloads as P
 from tidemark.operators import stats as S
 from tidemark.operators import tone as N
-from tidemark.plans.jobs import current_from_store, merge_observations
+from tidemark.operators import vintages as V
+from tidemark.plans.jobs import current_from_store, current_store, merge_observations
 from tidemark.sinks.batches import read_table, write_batch
+from tidemark.sinks.keyed import KeyedTable
 from tidemark.sources.catalog import Catalog
 from tidemark.sources.tables import OBSERVATIONS_SCHEMA, PAYLOADS_SCHEMA, TONE_RECORDS_SCHEMA
 
@@ -41,15 +43,15 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str =
 
 def observations_upsert_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
                                max_files: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Merge arriving observation files into the vintage store, micro-batch by micro-batch.
+    """Merge arriving observation files into the current table, micro-batch by micro-batch.
 
-    No row is dropped for lateness: revisions months after their period
-    simply add a vintage. Read the result with ``current_table``.
+    No row is dropped for lateness: revisions months after their period simply replace a value. A batch that is
+    replayed after a stop changes nothing. Read the result with ``current_table``.
     """
     stream = _read(spark, source, OBSERVATIONS_SCHEMA, max_files)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_observations(batch, store, epoch_batch(epoch_id), compare=False)
+        merge_observations(batch, store, epoch_batch(epoch_id))
 
     return _start(stream, merge, checkpoint, available_now)
 
@@ -63,27 +65,39 @@ def current_table(spark: SparkSession, store: str) -> DataFrame | None:
 
 def tone_daily_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                       max_files: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Store economic news records as they arrive; ``daily_tone_table`` derives the daily tone.
+    """Keep the daily tone up to date as news records arrive; read it with ``daily_tone_table``.
 
-    However late a record comes, it counts: nothing depends on a watermark, so a record dated in the future
-    cannot push others out. Copies are dropped on reading.
+    Each batch merges its economic records into a table bucketed by panel and day and writes the tone of the days it
+    touched. However late a record comes, it counts: nothing depends on a watermark, so a record dated in the future
+    cannot push others out.
     """
     stream = _read(spark, source, TONE_RECORDS_SCHEMA, max_files)
+    by = ["panel_id", "date"]
+    records, days = KeyedTable(spark, f"{out}/records", by), KeyedTable(spark, f"{out}/days", by)
 
-    def store(batch: DataFrame, epoch_id: int) -> None:
-        write_batch(N.economic_records(batch), out, epoch_batch(epoch_id))
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "record_id").agg(F.max("tv").alias("tv"), F.max("vol").alias("vol"))
 
-    return _start(stream, store, checkpoint, available_now)
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by).agg(F.max_by(F.struct("tone", "records"), "seq").alias("d"), F.max("seq").alias("seq")).select(
+            *by, "d.*", "seq")
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        new = N.economic_records(batch).drop("source").persist()
+        records.merge(new, once, epoch_batch(epoch_id))
+        touched, held = new.select(*by).distinct(), records.read(new)
+        if held is not None:
+            tone = N.tone_of_records(held.join(touched, by, "left_semi"))
+            days.merge(tone.withColumn("seq", F.lit(epoch_id).cast("bigint")), newest, epoch_batch(epoch_id))
+        new.unpersist()
+
+    return _start(stream, update, checkpoint, available_now)
 
 
 def daily_tone_table(spark: SparkSession, out: str) -> DataFrame | None:
     """Volume-weighted tone and number of distinct economic records per panel and day."""
-    t = read_table(spark, out)
-    if t is None:
-        return None
-    return (t.groupBy("panel_id", "date", "record_id").agg(F.max("tv").alias("tv"), F.max("vol").alias("vol"))
-            .groupBy("panel_id", "date").agg(F.sum("tv").alias("tv"), F.sum("vol").alias("vol"), F.count("*").alias("records"))
-            .select("panel_id", "date", N.tone_from_sums(F.col("tv"), F.col("vol")).alias("tone"), "records"))
+    days = KeyedTable(spark, f"{out}/days", ["panel_id", "date"]).read()
+    return None if days is None else days.select("panel_id", "date", "tone", "records")
 
 
 # -- payload verdicts ------------------------------------------------------------
@@ -122,11 +136,10 @@ def index_refresh_stream(spark: SparkSession, obs_source: str, tone_source: str,
                          batch_size: int | None = 30) -> StreamingQuery:
     """Keep every panel's composite index current as vintages and news arrive.
 
-    Both feeds are read as one stream. Each epoch merges observations into
-    the vintage store, appends economic news records to the record store,
-    and restates every panel it touched in full (scaling, components and
-    the 0-100 range all use the panel's whole window); untouched panels
-    keep their rows. Read the result with ``published_index``.
+    Both feeds are read as one stream. Each epoch merges observations and economic news records into tables bucketed by
+    panel, reads the buckets of the panels it touched, and restates those panels in full (scaling, components and the
+    0-100 range all use the panel's whole window); untouched panels keep their rows. Read the result with
+    ``published_index``.
     """
     cat = Catalog(catalog)
     series = [s.series_id for s in cat.index_series]
@@ -136,27 +149,27 @@ def index_refresh_stream(spark: SparkSession, obs_source: str, tone_source: str,
     obs = _read(spark, obs_source, OBSERVATIONS_SCHEMA, max_files).withColumn("kind", F.lit("obs"))
     tone = _read(spark, tone_source, TONE_RECORDS_SCHEMA, max_files).withColumn("kind", F.lit("tone"))
     both = obs.unionByName(tone, allowMissingColumns=True)
+    values = current_store(spark, f"{out}/store", ["panel_id"])
+    news = KeyedTable(spark, f"{out}/news", ["panel_id"])
+
+    def once(records: DataFrame) -> DataFrame:
+        return (records.groupBy("panel_id", "date", "record_id")
+                .agg(F.max("source").alias("source"), F.max("tv").alias("tv"), F.max("vol").alias("vol")))
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         bid = epoch_batch(epoch_id)
         batch = batch.persist()
         o = batch.where(F.col("kind") == "obs").select(*[c.split()[0] for c in OBSERVATIONS_SCHEMA.split(", ")])
         t = batch.where(F.col("kind") == "tone").select(*[c.split()[0] for c in TONE_RECORDS_SCHEMA.split(", ")])
-        merge_observations(o, f"{out}/store", bid, compare=False)
-        write_batch(N.economic_records(t), f"{out}/news", bid)
+        merge_observations(o, f"{out}/store", bid, by=["panel_id"])
+        news.merge(N.economic_records(t), once, bid)
         touched = batch.select("panel_id").distinct()
-        current = current_from_store(spark, f"{out}/store")
-        news = read_table(spark, f"{out}/news")
         parts = []
+        current, records = values.read(touched), news.read(touched)
         if current is not None:
-            parts.append(A.feed_long(current.join(touched, "panel_id", "left_semi")))
-        if news is not None:
-            recs = (news.join(touched, "panel_id", "left_semi")
-                    .groupBy("panel_id", "date", "record_id")
-                    .agg(F.max("tv").alias("tv"), F.max("vol").alias("vol")))
-            daily = (recs.groupBy("panel_id", "date").agg(F.sum("tv").alias("tv"), F.sum("vol").alias("vol"))
-                     .select("panel_id", "date", N.tone_from_sums(F.col("tv"), F.col("vol")).alias("tone")))
-            parts.append(A.tone_long(daily, tone_id))
+            parts.append(A.feed_long(V.current_view(current.join(touched, "panel_id", "left_semi"))))
+        if records is not None:
+            parts.append(A.tone_long(N.tone_of_records(records.join(touched, "panel_id", "left_semi")), tone_id))
         if parts:
             long = A.window_rows(A.union_series(*parts), end)
             scored = S.composite_index(A.align_panel(long, series, end, windowed=False), features,
