@@ -18,12 +18,16 @@ from tidemark.functions.params import as_date
 from tidemark.functions.themes import ECONOMIC_PREFIX, is_economic, theme_codes
 
 HOUR_MICROS = 3_600_000_000
+#: A sketch of outlets has two to this power of registers.
+SKETCH_BITS = 12
 
 
 def economic_records(tone: DataFrame, start: Column | str | dt.date | None = None,
-                     end: Column | str | dt.date | None = None) -> DataFrame:
+                     end: Column | str | dt.date | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Economic news records with their UTC publication date, one row per record.
 
+    ``carry`` names further columns of ``tone`` to keep; copies of a record agree on them.
+
     ``start`` and ``end`` bound the publication date; the bound is also
     stated on ``published_at`` itself so the Parquet scan can skip row groups.
     """
@@ -39,8 +43,8 @@ def economic_records(tone: DataFrame, start: Column | str | dt.date | None = Non
     both = F.col("tone").isNotNull() & F.col("volume").isNotNull()
     return (src.select("panel_id", utc_date("published_at").alias("date"), "record_id", "source",
                        F.when(both, F.col("tone") * F.col("volume")).alias("tv"),
-                       F.when(both, F.col("volume")).alias("vol"))
-            .groupBy("panel_id", "date", "record_id")
+                       F.when(both, F.col("volume")).alias("vol"), *carry)
+            .groupBy("panel_id", "date", "record_id", *carry)
             .agg(F.max("source").alias("source"), F.max("tv").alias("tv"), F.max("vol").alias("vol")))
 
 
@@ -80,6 +84,26 @@ def tone_coverage(tone: DataFrame) -> DataFrame:
             .agg(F.count("source").alias("sources"), F.sum("n").alias("records")))
 
 
+def outlet_summaries(tone: DataFrame) -> DataFrame:
+    """One row per panel and day with economic news: a sketch of its outlets, and how many records there were.
+
+    Sketches can be merged, so the outlets of any span of days follow from these rows alone.
+    """
+    return (economic_records(tone).groupBy("panel_id", "date")
+            .agg(F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("outlets"), F.count("*").alias("records")))
+
+
+def outlet_reach(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """Distinct outlets and records of the ``days`` up to each day, from ``outlet_summaries``.
+
+    The number of outlets is an estimate, 1.6% off as a rule, and exact while it is small.
+    """
+    span = Window.partitionBy("panel_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    return (summaries.select("panel_id", "date", F.hll_union_agg("outlets").over(span).alias("outlets"),
+                             F.sum("records").over(span).alias("records"))
+            .select("panel_id", "date", F.coalesce(F.hll_sketch_estimate("outlets"), F.lit(0)).alias("sources"), "records"))
+
+
 def tone_late_arrivals(tone: DataFrame, late_hours: int = 24) -> DataFrame:
     """Per UTC publication day: records, records later than ``late_hours``, worst delay."""
     first = (tone.groupBy("record_id")

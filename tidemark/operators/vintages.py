@@ -105,6 +105,14 @@ def value_history(vintages: DataFrame) -> DataFrame:
     return vintages.where("opens").select(*KEY, F.col("realtime_start").alias("valid_from"), "valid_to", F.trim("value").alias("value"))
 
 
+def values_by_arrival(obs: DataFrame) -> DataFrame:
+    """Which value the current table held from which UTC day of arrival on: ``(key, since, value)``, by raw text."""
+    day = utc_date("loaded_at")
+    by_day = (dated(obs).groupBy(*KEY, day.alias("since")).agg(F.max(F.struct("realtime_start", "loaded_at", "value")).alias("w")))
+    so_far = Window.partitionBy(*KEY).orderBy("since").rowsBetween(Window.unboundedPreceding, 0)
+    return by_day.select(*KEY, "since", F.max("w").over(so_far)["value"].alias("value"))
+
+
 def revision_summary(obs: DataFrame) -> DataFrame:
     """Keys revised at least once: first and latest value, and the change."""
     v = vintage_rows(obs)

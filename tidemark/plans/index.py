@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import epoch_millis
+from tidemark.functions.dates import epoch_millis, utc_date
+from tidemark.functions.numeric import usable_number
 from tidemark.functions.params import as_date, year_start
 from tidemark.operators import align as A
 from tidemark.operators import stats as S
+from tidemark.operators import tone as N
+from tidemark.operators import vintages as V
+from tidemark.operators import wide as W
+from tidemark.operators.rolling import rolling_index
 from tidemark.plans.panel import DEFAULT_AS_OF, aligned_panel, long_frame
+from tidemark.session import checkpoint_root
+from tidemark.sources.catalog import Catalog
+from tidemark.sources.tables import Tables
 from tidemark.plans.sql_common import CURRENT_CTE, DAILY_TONE_CTE, FEATURES, aligned_cte, long_cte
 
 BATCH = 30
@@ -214,6 +223,80 @@ def rolling_asof_index(spark: SparkSession, root: str, start: str = "2026-01-01"
     return latest_rows(scored, keys).select("panel_id", "as_of", "date", "score", "pc1", "pc2")
 
 
+def realtime_index(spark: SparkSession, root: str, start: str = "2026-01-01", end: str = "2026-06-30",
+                   batch_size: int = BATCH) -> DataFrame:
+    """The score each panel really showed on each day from ``start`` to ``end``, from what had arrived by then.
+
+    A value has two times: the date it belongs to, and the days on which it was the one known. Each is copied to those
+    of these days whose window holds its date. Days of a panel with the same values, weekends for instance, are fitted
+    once.
+    """
+    s, e = as_date(start), as_date(end)
+    t = Tables(spark, root)
+    cat = Catalog(t.indicator_catalog)
+    inside = F.col("obs_date").between(year_start(s), e)
+    feed = V.values_by_arrival(t.observations.where(inside)).select(
+        "panel_id", "series_id", F.col("obs_date").alias("date"), "since", usable_number("value").alias("value"))
+    so_far = Window.partitionBy("panel_id", "date").orderBy("since").rowsBetween(Window.unboundedPreceding, 0)
+    news = (N.economic_records(t.tone_records.withColumn("since", utc_date("ingested_at")), year_start(s), e, ("since",))
+            .groupBy("panel_id", "date", "since").agg(F.sum("tv").alias("tv"), F.sum("vol").alias("vol"))
+            .select("panel_id", F.lit(cat.tone_series_id).alias("series_id"), "date", "since",
+                    N.tone_from_sums(F.sum("tv").over(so_far), F.sum("vol").over(so_far)).alias("value")))
+    following = F.lead("since").over(Window.partitionBy("panel_id", "series_id", "date").orderBy("since"))
+    first = F.greatest("since", "date", s)
+    last = F.least(F.date_sub("until", 1), F.date_add("date", 366), e)  # a NULL until is skipped
+    known = (feed.unionByName(news).withColumn("until", following).where(F.col("value").isNotNull() & (first <= last))
+             .select("panel_id", "series_id", "date", "value", F.explode(F.sequence(first, last)).alias("as_of"))
+             .where(year_start(F.col("as_of")) <= F.col("date")))
+    keys = ("panel_id", "as_of")
+    content = F.struct(F.count("*"), F.sum(F.xxhash64("series_id", "date", "value").cast("decimal(38,0)")))
+    days = (known.groupBy(*keys).agg(content.alias("content"))
+            .select(*keys, F.min("as_of").over(Window.partitionBy("panel_id", "content")).alias("like")))
+    checkpoint_root(spark)
+    days = days.checkpoint()
+    fitted = known.join(days.where("as_of = like").select(*keys), list(keys), "left_semi")
+    panel = A.align_panel(fitted, [x.series_id for x in cat.index_series], e, keys, windowed=False)
+    scored = latest_rows(S.composite_index(panel, cat.index_features, keys, batch_size=batch_size), keys)
+    return (days.join(scored.withColumnRenamed("as_of", "like"), ["panel_id", "like"])
+            .select("panel_id", "as_of", "date", "score", "pc1", "pc2"))
+
+
+def rolling_window_index(spark: SparkSession, root: str, window: int = 252) -> DataFrame:
+    """Every day of a panel's whole history scored from the ``window`` rows up to it, so that no score uses later data."""
+    long, cat = long_frame(spark, root)
+    feats = cat.index_features
+    filled = A.forward_fill(A.pivot_series(long, [s.series_id for s in cat.index_series]), feats)
+    return rolling_index(A.complete_cases(filled, feats), feats, window, BATCH)
+
+
+def global_index(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    """One index for all panels together, from every feature of every panel at once.
+
+    A feature is a series of a panel on each of the ``days`` up to ``as_of``. The fit sees the days' products with each
+    other, added up over all features; only those and the scores, as many as there are days, come to the driver.
+    """
+    checkpoint_root(spark)
+    long, cat = long_frame(spark, root, end=as_of)
+    end = as_date(as_of)
+    place = F.create_map(*(F.lit(x) for s in cat.index_series for x in (s.series_id, s.position)))[F.col("series_id")]
+    # What was known before the first day counts as that day's value.
+    day = F.greatest(F.datediff("date", F.date_sub(end, days - 1)), F.lit(0))
+    points = (long.where(place.isNotNull()).groupBy(F.struct("panel_id", place.alias("position")).alias("key"), day.alias("day"))
+              .agg(F.max(F.struct("date", "value"))["value"].alias("value"))
+              .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("day", "value"))).alias("points")))
+    columns = W.standardized_columns(points, days).checkpoint()
+    features, fit = columns.count(), None
+    if features > 1:
+        fit = W.fold_rows(W.summed_products(columns, "z", days), BATCH)
+    rows = [(i, features, None, None, None) for i in range(days)]
+    if fit:
+        scores = fit[1] * W.loading_signs(columns, fit[0])
+        rows = [(i, features, *map(float, x)) for i, x in enumerate(np.column_stack([scores @ fit[2], scores]))]
+    scored = spark.createDataFrame(rows, "i int, features bigint, raw double, pc1 double, pc2 double")
+    return (S.minmax_scale(scored.withColumn("all", F.lit(0)), keys=("all",))
+            .select(F.date_add(F.date_sub(end, days - 1), F.col("i")).alias("date"), "features", "score", "pc1", "pc2"))
+
+
 # -- result SQL (DuckDB, tables as views) ---------------------------------
 
 _ALIGNED = f"WITH {CURRENT_CTE}, {DAILY_TONE_CTE}, {long_cte()}, {aligned_cte('2026-06-30')}"

@@ -18,6 +18,7 @@ from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sinks import publish as S
 from tidemark.sinks.batches import new_batch_id, read_table, write_batch
 from tidemark.sinks.keyed import KeyedTable
+from tidemark.sinks.version_history import read_versions, store_versions
 from tidemark.sources.responses import landed_payloads
 from tidemark.sources.tables import Tables
 
@@ -146,3 +147,12 @@ def run_snapshot_job(spark: SparkSession, root: str, out: str, source: str = R.D
     S.publish_snapshots(docs, out, batch_id)
     return judged.select("run_id", "panel_id", "passed", "first_failure",
                          F.col("meta.updated").alias("updated"), "data")
+
+
+def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published snapshot version, rebuilt from a history that holds what each version changed."""
+    store = scratch_path(spark, "versions")
+    judged = R.snapshot_judged(spark, root).where("passed").checkpoint()
+    store_versions(R.versions(judged, ("meta", "data")).select("run_id", "panel_id", "version", "meta", "data"), store)
+    history = read_versions(spark, store)
+    return judged.select("run_id", "panel_id", F.lit(0).alias("version"), "meta", "data") if history is None else history
