@@ -123,6 +123,11 @@ def test_weekly_labels_and_calendar_spine(spark):
                                  "panel_id long, series_id string, date date, value double")
     weeks = {r["week"].isoformat(): r["value"] for r in A.weekly_resample(long).collect()}
     assert weeks == {"2024-01-03": 2.0, "2024-01-10": 8.0}
+    days = A.resample(long.union(long.selectExpr("panel_id", "series_id", "date", "value + 1")), "day").collect()
+    assert {(r["day"].isoformat(), r["value"], r["n"]) for r in days} == {
+        ("2024-01-02", 1.5, 2), ("2024-01-03", 3.5, 2), ("2024-01-04", 8.5, 2)}
+    with pytest.raises(ValueError):
+        A.resample(long, "month")
     panels = spark.createDataFrame([(1,)], "panel_id long")
     days = [r["date"].isoformat() for r in A.calendar_spine(panels, "2024-03-01", 3).orderBy("date").collect()]
     assert days == ["2024-02-28", "2024-02-29", "2024-03-01"]

@@ -145,12 +145,24 @@ def align_calendar(long: DataFrame, spine: DataFrame, series: Sequence[str],
     return complete_cases(forward_fill(wide, features), features).select("panel_id", "date", *features)
 
 
+def resample(long: DataFrame, frequency: str = "week", week_end: str = "Wednesday",
+             keys: Sequence[str] = PANEL) -> DataFrame:
+    """One mean value per (keys, series, period), with the number ``n`` of values behind it.
+
+    ``frequency`` is ``day`` or ``week`` and names the column that holds the period: the day itself, or the week's
+    closing day, a weekday called ``week_end``.
+    """
+    if frequency not in ("day", "week"):
+        raise ValueError("frequency must be day or week")
+    period = F.col("date") if frequency == "day" else week_label("date", week_end)
+    return (long.withColumn(frequency, period).groupBy(*keys, "series_id", frequency)
+            .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n")))
+
+
 def weekly_resample(long: DataFrame, week_end: str = "Wednesday",
                     keys: Sequence[str] = PANEL) -> DataFrame:
     """One mean value per (keys, series, week), labelled by the week's closing day."""
-    return (long.withColumn("week", week_label("date", week_end))
-            .groupBy(*keys, "series_id", "week")
-            .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n")))
+    return resample(long, "week", week_end, keys)
 
 
 def weekly_panel(long: DataFrame, series: Sequence[str], as_of: Column | str | dt.date,

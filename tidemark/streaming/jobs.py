@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.params import as_date
 from tidemark.operators import align as A
 from tidemark.operators import payloads as P
+from tidemark.operators.gates import gate_decisions
 from tidemark.operators import stats as S
 from tidemark.operators import tone as N
 from tidemark.operators import vintages as V
 from tidemark.plans.jobs import current_from_store, current_store, merge_observations
-from tidemark.sinks.batches import read_table, write_batch
+from tidemark.sinks.batches import new_batch_id, read_table, write_batch
 from tidemark.sinks.keyed import KeyedTable
 from tidemark.sources.catalog import Catalog
 from tidemark.sources.tables import OBSERVATIONS_SCHEMA, PAYLOADS_SCHEMA, TONE_RECORDS_SCHEMA
@@ -128,6 +129,62 @@ def verdicts_table(spark: SparkSession, out: str) -> DataFrame | None:
     return None if t is None else t.drop("batch", "attempt")
 
 
+# -- live gate -------------------------------------------------------------------
+
+def snapshot_gate_stream(spark: SparkSession, source: str, runs: str, catalog: DataFrame, out: str, checkpoint: str,
+                         wait: str = "5 MINUTES", late: str = "0 SECONDS", max_files: int | None = 1,
+                         available_now: bool = True) -> StreamingQuery:
+    """Decide each snapshot run as its payloads land; read the result with ``gate_table``.
+
+    ``runs`` is the path of the runs table, which is read anew with every batch. The time is that of the newest payload
+    so far, less ``late``, the delay with which payloads may land. A run is reported once, when that time is past its
+    decision. While nothing lands at all no time passes here, so a scheduler calls ``close_due_runs`` now and then.
+    """
+    stream = _read(spark, source, PAYLOADS_SCHEMA, max_files)
+    seen = _seen_payloads(spark, out)
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["payload_id"])
+
+    def decide(batch: DataFrame, epoch_id: int) -> None:
+        bid, table = epoch_batch(epoch_id), spark.read.parquet(runs)
+        judged = P.judge(P.payload_checks(batch), P.run_windows(table))
+        seen.merge(judged.select("run_id", "series_id", "payload_id", "fetched_at", "verdict"), once, bid)
+        now = batch.agg(F.max("fetched_at") - F.expr(f"INTERVAL {late}")).first()[0]
+        if now is not None:
+            close_due_runs(spark, runs, catalog, out, now, wait, bid)
+
+    return _start(stream, decide, checkpoint, available_now)
+
+
+def _seen_payloads(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/payloads", ["run_id"])
+
+
+def close_due_runs(spark: SparkSession, runs: str, catalog: DataFrame, out: str, now: dt.datetime | None = None,
+                   wait: str = "5 MINUTES", batch_id: str | None = None) -> None:
+    """Report every snapshot run that is decided before ``now`` and was not reported yet; all of them without ``now``."""
+    started = spark.read.parquet(runs).where(F.col("job") == "snapshot").select("run_id", "started_at")
+    if now is not None:
+        started = started.where(F.col("started_at") <= F.lit(now))
+    reported = read_table(spark, f"{out}/decisions")
+    if reported is not None:
+        started = started.join(reported.select("run_id"), "run_id", "left_anti")
+    payloads = _seen_payloads(spark, out).read(started)
+    if payloads is None:
+        payloads = spark.createDataFrame([], "run_id bigint, series_id string, payload_id bigint, fetched_at timestamp, verdict string")
+    decided = gate_decisions(started, payloads, Catalog(catalog).snapshot_series, wait)
+    if now is not None:
+        decided = decided.where(F.col("decided_at") < F.lit(now))
+    write_batch(decided, f"{out}/decisions", batch_id or new_batch_id())
+
+
+def gate_table(spark: SparkSession, out: str) -> DataFrame | None:
+    """The decisions reported so far, one row per run."""
+    decisions = read_table(spark, f"{out}/decisions")
+    return None if decisions is None else decisions.drop("batch", "attempt")
+
+
 # -- live index ------------------------------------------------------------------
 
 def index_refresh_stream(spark: SparkSession, obs_source: str, tone_source: str, catalog: DataFrame,
