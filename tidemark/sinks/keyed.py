@@ -27,7 +27,7 @@ class KeyedTable:
     The number of ``buckets`` is fixed by the first merge; size them so that one holds some hundred megabytes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, by: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, by: list[str], buckets: int = 16):
         self.spark, self.root, self.by, self.buckets = spark, root.rstrip("/"), by, buckets
 
     def _versions(self) -> list[str]:

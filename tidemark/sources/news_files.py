@@ -45,7 +45,8 @@ def write_news_files(records: DataFrame, folder: str) -> None:
         return (F.unix_micros(name) if kind == "TIMESTAMP" else F.col(name)).cast("string")
 
     rows = records.select(*(text(n, k).alias(n) for n, k in COLUMNS), utc_date("ingested_at").alias("file_date"))
-    rows.write.mode("append").partitionBy("file_date").options(**_FORMAT).csv(folder)
+    # Few files a day, and still as many tasks as a busy day needs.
+    rows.hint("rebalance", "file_date").write.mode("append").partitionBy("file_date").options(**_FORMAT).csv(folder)
 
 
 def land_news(spark: SparkSession, folder: str, out: str, checkpoint: str) -> None:
