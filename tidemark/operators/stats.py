@@ -4,7 +4,7 @@ Per-panel statistics are window aggregates over ``keys``, so after the
 alignment's shuffle every step here (z-scores, batch numbering, batch
 summaries, the model fit, the projection and the 0-100 rescale) reuses the
 same hash partitioning and adds no exchange. Only batch summaries cross
-into Python, in ``applyInPandas``, for the eigen-decomposition.
+into Python, in a pandas UDF, for the eigen-decomposition.
 """
 
 from __future__ import annotations
