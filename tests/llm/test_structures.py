@@ -9,7 +9,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import manifest, prefix_trie, shards
+from tidemark.llm import manifest, neighbours, prefix_trie, shards
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -137,3 +137,14 @@ def test_empty_tables(spark):
     assert manifest.manifest(none).count() == shards.assign(none).count() == 0
     turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert prefix_trie.prefix_trie(turns, turns.selectExpr("conv_id", "conv_id AS base", "1 AS head")).count() == 0
+
+
+@pytest.mark.parametrize("ids", [[5], [], [None, 3, None, 4, 4, 9], [2**62 + i for i in range(40)], [-7, *range(0, 2000, 3)]])
+def test_every_row_meets_the_next(spark, ids):
+    """The first row follows the last; rows without an id come first, and rows that share one go by their values."""
+    rows = sorted(((i, f"{n % 7} {n}") for n, i in enumerate(ids)), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    table = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "doc_id bigint, text string").repartition(3)
+    found = neighbours.with_next(table, "doc_id", "text")
+    assert found.columns == ["doc_id", "text", "next_text"]
+    expected = [(*r, rows[(n + 1) % len(rows)][1]) for n, r in enumerate(rows)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
