@@ -180,7 +180,7 @@ def test_rule_measures(docs):
         seen = Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
         again = {j for i in range(len(w) - 7) if seen[tuple(w[i:i + 8])] > 1 for j in range(i, i + 8)}
         assert rules.measures(text.encode()) == (
-            len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
+            len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again), len(lines))
 
 
 def test_a_bad_host_takes_its_documents_along(spark):
@@ -191,6 +191,38 @@ def test_a_bad_host_takes_its_documents_along(spark):
     assert {r.source for r in judged if not r.base_failed and not r.kept} == {"h0"}
 
 
+def test_host_rates_match_a_plain_recomputation(spark):
+    """Made-up hosts whose documents break different rules, most of which do not fail a document by itself."""
+    good = "\n".join(f"word{i} and more" for i in range(30))
+    bad = [good + " #" * 20, "\n".join([f"line{i} of words" for i in range(8)] + ["", "same line"] * 9), "a b " * 9 + good[:90], "short", None]
+    rng, rows = random.Random(3), []
+    for h, share in enumerate([0.02, 0.1, 0.1, 0.15, 0.3, 0.95, 1.0]):
+        for i in range(3 if h == 6 else 40 + 30 * h):
+            rows.append((len(rows), f"h{h}" if h else None, rng.choice(bad) if rng.random() < share else good, "old"))
+    table = spark.createDataFrame(rows, "doc_id bigint, source string, text string, host_floor string")
+    judged = rules.judge(table).collect()
+    assert len(judged) == len(rows)
+
+    def broken(text):
+        w, lines = words(text), [x for x in (text or "").split("\n") if words(x)]
+        seen = Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
+        again = {j for i in range(len(w) - 7) if seen[tuple(w[i:i + 8])] > 1 for j in range(i, i + 8)}
+        return (len(w) < 20 or len(again) > 0.3 * len(w) or len(re.findall(r"[#*$%&|<>]", text)) > 0.1 * len(w)
+                or len(lines) - len(set(lines)) > 0.3 * len(lines) or not 3 <= sum(map(len, w)) / len(w) <= 10)
+
+    n, failed = Counter(r[1] for r in rows), Counter(r[1] for r in rows if broken(r[2]))
+    mean = sum(failed.values()) / len(rows)
+    apart = sum(n[h] * (failed[h] / n[h] - mean) ** 2 for h in n)
+    real = (apart - (len(n) - 1) * mean * (1 - mean)) / (len(rows) - sum(x * x for x in n.values()) / len(rows))
+    strength = max(mean * (1 - mean) / real - 1, 1)
+    for r in judged:
+        a, b = failed[r.source] + mean * strength, n[r.source] - failed[r.source] + (1 - mean) * strength
+        deviation = (a * b / ((a + b) ** 2 * (a + b + 1))) ** 0.5
+        assert (r.host_rate, r.host_floor) == pytest.approx((a / (a + b), a / (a + b) - 2 * deviation))
+        assert r.kept == (not r.base_failed and r.host_floor <= 0.5)
+    assert {r.source for r in judged if not r.kept and not r.base_failed} == {"h5"}
+
+
 def test_order_minhash_notices_order():
     rng = random.Random(4)
     text = "".join(rng.choices("abcdefghij ", k=4000))

@@ -1,9 +1,10 @@
 """Quality rules for documents and for the hosts they come from.
 
-A document fails by itself when it is very short or mostly repeats itself. Hosts that produce little else are
-judged as a whole: failures are counted by host, and each host's failure rate is shrunk towards what is usual, so
-that a host with three documents is not condemned for two bad ones. How strongly to shrink is read from the data:
-a beta distribution is fitted to the rates of all hosts. The verdict then applies to all of a host's documents.
+A document fails by itself when it is very short or mostly repeats itself. Many symbols, repeated lines or words of an
+odd length prove little about one document, but much about a host where most documents have them. So documents that break
+any rule are counted by host, and each host's rate is shrunk towards what is usual: a beta distribution is fitted to the
+rates of all hosts. A host fails when its rate is almost surely too high, so one with three documents is not condemned
+for two bad ones. The verdict then applies to all of a host's documents.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ MIN_WORDS = 20
 #: Largest part of the words, in percent, that may lie in repeated windows of REPEAT_WINDOW words.
 MAX_REPEATED, REPEAT_WINDOW = 30, 8
 SYMBOLS = b"#*$%&|<>"
-#: A host is dropped when more than this part of its documents is expected to fail.
-MAX_HOST_RATE = 0.5
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+#: Rules that count against the host only: symbols for each 100 words, repeated lines in percent, characters in a word.
+MAX_SYMBOLS, MAX_DUP_LINES, WORD_LENGTH = 10, 30, (3, 10)
+#: A host is dropped when more than this part of its documents breaks a rule, and more than is usual. Its expected rate
+#: must lie so many standard deviations above that.
+MAX_HOST_RATE, SURE = 0.5, 2.0
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
@@ -51,7 +55,7 @@ def measures(text: bytes) -> tuple[int, ...]:
     b = np.frombuffer(text, np.uint8)
     inside = np.count_nonzero(((b & 0xC0) != 0x80) & (b != 32) & ((b < 9) | (b > 13)))  # first bytes of characters
     return (len(words), inside, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
-            repeated_words(words))
+            repeated_words(words), len(lines))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -69,39 +73,52 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema).withColumn("base_failed", failed)
 
 
-def expected_rate(hosts: DataFrame) -> Column:
-    """The failure rate to expect of a host with ``failed`` of ``n`` documents.
+def breaks_a_rule() -> Column:
+    """Whether a measured document counts against its host."""
+    n, (shortest, longest) = F.col("n_words"), WORD_LENGTH
+    return (F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOLS * n)
+            | (100 * F.col("n_dup_lines") > MAX_DUP_LINES * F.col("n_lines"))
+            | ~F.col("word_chars").between(shortest * n, longest * n))
 
-    The prior's mean is the rate over all documents, and its strength comes from how far the hosts' rates differ
+
+def usual_rate(hosts: DataFrame) -> tuple[float, float]:
+    """Mean and strength of the beta prior for hosts of ``n`` documents, ``failed`` of which break a rule.
+
+    The mean is the rate over all documents. The strength, in documents, comes from how far the hosts' rates differ
     beyond what chance explains. Only sums over the hosts come to the driver.
     """
-    mean = hosts.agg(F.sum("failed") / F.sum("n")).first()[0] or 0.0
-    rate = F.col("failed") / F.col("n")
-    spread = hosts.agg(F.sum(F.col("n") * (rate - mean) ** 2), F.count("*"), F.sum("n"),
-                       F.sum(F.col("n") * F.col("n"))).first()
-    chance = mean * (1 - mean)
-    squares, n_hosts, n, n_squared = (float(x or 0) for x in spread)
-    # The expected sum of squares is (hosts - 1) * chance for equal hosts; what is more comes from real differences.
-    free = n - n_squared / n if n else 0.0
-    real = max(0.0, (squares - (n_hosts - 1) * chance) / free) if free > 0 else 0.0
-    strength = min(max(chance / real - 1, 1.0), 1e6) if real else 1e6
-    return (F.col("failed") + mean * strength) / (F.col("n") + strength)
+    f, n = F.col("failed").cast("double"), F.col("n").cast("double")
+    failed, total, squares, n_squared, n_hosts = (float(x or 0) for x in hosts.agg(
+        F.sum(f), F.sum(n), F.sum(f * f / n), F.sum(n * n), F.count("*")).first())
+    if not total:
+        return 0.0, 1e6
+    mean = failed / total
+    chance, apart = mean * (1 - mean), squares - failed * mean
+    # For equal hosts, (hosts - 1) * chance is expected of ``apart``; what is more comes from real differences.
+    free = total - n_squared / total
+    real = (apart - (n_hosts - 1) * chance) / free if free > 0 else 0.0
+    return mean, min(max(chance / real - 1, 1.0), 1e6) if real > 0 else 1e6
 
 
 def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """Adds the measures, ``base_failed``, the host's expected failure rate ``host_rate``, and ``kept``.
+    """Adds the measures, ``base_failed``, ``host_rate``, ``host_floor`` and ``kept``.
 
-    A document is kept when neither it nor its host fails. Documents without a host (NULL) are judged as one host.
+    ``host_rate`` is the part of the host's documents expected to break a rule, and ``host_floor`` what that part almost
+    surely exceeds. A document is kept when neither it nor its host fails. Documents without a host (NULL) are judged as
+    one host.
     """
-    measured = checkpoint(measure(without(docs, "host_rate", "kept")))
+    measured = checkpoint(measure(without(docs, "host_rate", "host_floor", "kept")))
     hosts = measured.groupBy(F.col(host).alias("__host")).agg(
-        F.count("*").alias("n"), F.sum(F.col("base_failed").cast("int")).alias("failed"))
-    rates = hosts.select("__host", expected_rate(hosts).alias("host_rate"))
+        F.count("*").alias("n"), F.sum(breaks_a_rule().cast("int")).alias("failed"))
+    mean, strength = usual_rate(hosts)
+    rate, seen = F.col("host_rate"), F.col("n") + strength
+    rates = (hosts.withColumn("host_rate", (F.col("failed") + mean * strength) / seen)
+             .select("__host", rate, (rate - SURE * F.sqrt(rate * (1 - rate) / (seen + 1))).alias("host_floor")))
     return (measured.join(rates, F.col(host).eqNullSafe(F.col("__host"))).drop("__host")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_rate)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("host_floor") <= max(max_host_rate, mean))))
 
 
 def document_verdicts(spark, root: str) -> DataFrame:
     """Every document's measures and whether the rules keep it. A document's source is its host."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
-    return judge(docs).select("doc_id", *MEASURES, "base_failed", "kept", "host_rate")
+    return judge(docs).select("doc_id", *MEASURES, "base_failed", "kept", "host_rate", "host_floor")
