@@ -43,7 +43,8 @@ class Counts(dict):
 
     def __init__(self, pieces: dict[str, float]):
         super().__init__()
-        self.pieces, self.longest = pieces, max(map(len, pieces), default=0)
+        self.longest = max(map(len, pieces), default=0)
+        self.tails = dict.fromkeys((p[i:] for p in pieces for i in range(1, len(p))), None) | pieces
         self.per_byte = min(pieces.values(), default=0.0) - 10  # for characters that no piece has
         self.nodes = {"": (0.0, 0)}
 
@@ -52,33 +53,37 @@ class Counts(dict):
             self.clear()
             self.nodes = {"": (0.0, 0)}
         text = SPACE + word.decode()
-        n = len(text)
-        if n > 4 * self.longest:
+        if len(text) > 4 * self.longest:
             return self.long(text)
-        while text[:n] not in self.nodes:  # the part of the word that other words have scored
-            n -= 1
-        for end in range(n + 1, len(text) + 1):
-            self.nodes[text[:end]] = self.step(text, end, lambda start: self.nodes[text[:start]])
-        self[word] = count = self.nodes[text][1]
+        nodes, path = self.nodes, [self.nodes[""]]
+        for end in range(1, len(text) + 1):
+            node = nodes.get(text[:end])  # other words that begin alike have scored it
+            if node is None:
+                nodes[text[:end]] = node = self.step(text, end, path)
+            path.append(node)
+        self[word] = count = path[-1][1]
         return count
 
-    def step(self, text: str, end: int, before) -> tuple[float, int]:
+    def step(self, text: str, end: int, before: list | dict) -> tuple[float, int]:
         """Best score and its token count for ``text[:end]``, given those of the starts before it."""
-        score, count = before(end - 1)
+        score, count = before[end - 1]
         size = len(text[end - 1].encode())
-        best = (score + size * self.per_byte, -count - size)
-        for start in range(max(0, end - self.longest), end):
-            p = self.pieces.get(text[start:end])
-            if p is not None:
-                score, count = before(start)
-                best = max(best, (score + p, -count - 1))
-        return best[0], -best[1]
+        score, count = score + size * self.per_byte, count + size
+        tails = self.tails
+        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+            if (tail := text[start:end]) not in tails:  # no piece ends like this, so none that is longer does
+                break
+            if (p := tails[tail]) is not None:
+                s, n = before[start]
+                if s + p > score or (s + p == score and n + 1 < count):
+                    score, count = s + p, n + 1
+        return score, count
 
     def long(self, text: str) -> int:
         """The same for a word so long that sharing is unlikely: only the last scores are kept."""
         last = {0: (0.0, 0)}
         for end in range(1, len(text) + 1):
-            last[end] = self.step(text, end, last.__getitem__)
+            last[end] = self.step(text, end, last)
             last.pop(end - self.longest - 1, None)
         return last[len(text)][1]
 
