@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 import random
 import re
 import textwrap
+import zlib
 from array import array
 from collections import Counter
 from itertools import combinations
@@ -120,7 +123,7 @@ def test_a_long_document_does_not_block_shorter_ones(spark):
         assert min(p for r in plan for p in r.positions) < 0.5
 
 
-def test_transducer_equals_the_tokenizers_library():
+def test_transducer_equals_the_tokenizers_library(monkeypatch):
     from tokenizers import Tokenizer
 
     own = bpe.transducer(bpe.read_model())
@@ -128,12 +131,22 @@ def test_transducer_equals_the_tokenizers_library():
     rng = random.Random(3)
     odd = ["a" * 5000, "the" * 3000, "end<|endoftext|> of", *("".join(rng.choices("etaoinshrdlu", k=3000)) for _ in range(5)),
            *("".join(map(chr, rng.choices([*range(256), 0x3000, 0x1F600, 0x301], k=400))) for _ in range(50))]
-    for text in [t or "" for t in invented_texts()] + odd:
+    unspaced = ["".join(rng.choices("日本語の文章,。!12\n'st", k=3000)) for _ in range(20)]
+    monkeypatch.setattr(bpe, "PIECE", 50)
+    for text in [t or "" for t in invented_texts()] + odd + unspaced:
         packed = b"".join(own.encode(text))
         assert array("I", packed).tolist() == library.encode(text, add_special_tokens=False).ids
         assert "".join(own.decode(packed)) == text
 
 
+def test_other_kinds_of_tokenizers_are_refused():
+    spec = json.loads(bpe.read_model())
+    for change in ({"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": {"type": "Whitespace"}},
+                   {"pre_tokenizer": {**spec["pre_tokenizer"], "add_prefix_space": True}}):
+        with pytest.raises(ValueError, match="not a plain byte-level BPE"):
+            bpe.Transducer(json.dumps(spec | change))
+
+
 def test_round_trip_gives_tokens_and_text_back(docs):
     model = bpe.read_model()
     encoded = {(r.doc_id, r.text or "", bytes(r.tokens), r.n_tokens) for r in bpe.encode(docs, model).collect()}
@@ -254,6 +267,38 @@ def test_token_counts_match_trying_every_cut():
         assert counts.long("▁" + word) == counts[word.encode()]
 
 
+def test_counts_of_whole_texts(docs):
+    """NULL, very long and repeated texts, next to columns named like the results."""
+    pieces = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "e": -2.5, "ee": -4.0, "re": -3.5, "▁the": -4.1, "un": -4.0, "w": -5.0}
+    clash = docs.withColumns({"n_tokens": F.lit("old"), "N_WORDS": F.lit("old")})
+    counts, found = token_counts.Counts(pieces), token_counts.count_tokens(clash, pieces).collect()
+    assert len(found) == docs.count()
+    for r in found:
+        assert (r.n_words, r.n_tokens) == (len(words(r.text)), sum(counts.long("▁" + w) for w in words(r.text)))
+
+
+def test_odd_captures(spark):
+    """No capture, captures that occur twice, an empty list, and columns named like the results."""
+    shape = "url string, fetched_at timestamp, entry int, LISTED string, since int"
+    day = datetime.datetime(2025, 5, 5)
+    captures = spark.createDataFrame([("http://example.org/a", day, 1, "x", 2)] * 2 + [("http://example.com/", day, 1, "x", 2)], shape)
+    changes = spark.createDataFrame([("example.org", True, day.date())], "entry string, listed boolean, since date")
+    assert url_lists.check_urls(captures.limit(0), changes).count() == 0
+    found = url_lists.check_urls(captures, changes).collect()
+    assert sorted((r.url, r.entry or "", r.listed, r.since) for r in found) == [
+        ("http://example.com/", "", False, 2)] + [("http://example.org/a", "example.org", True, 2)] * 2
+    assert {r.listed for r in url_lists.check_urls(captures, changes.limit(0)).collect()} == {False}
+
+
+def test_quality_of_documents_never_learned_from(spark, small_root):
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{small_root}/labels.parquet").collect()}
+    found = quality.document_quality(spark, small_root).collect()
+    assert len(found) == spark.read.parquet(f"{small_root}/documents.parquet").count()
+    for r in found:
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) and r.predicted == (r.score >= 0.3)
+    assert np.mean([r.predicted == labels[r.doc_id] for r in found if r.held_out and labels.get(r.doc_id) is not None]) > 0.9
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     changes = spark.sql("""SELECT * FROM VALUES ('example.org', true, DATE'2025-01-10'), ('example.org', false, DATE'2025-02-01'),
         ('shop.example.com/sale/', true, DATE'2025-01-01'), ('example.org', true, DATE'2025-03-01'), (NULL, true, DATE'2025-01-01'),

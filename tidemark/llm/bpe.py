@@ -28,8 +28,9 @@ from tidemark.llm.common import slices, with_columns, without
 #: How byte-level vocabularies cut text before merging.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space between two words: pre-tokens never cross it, so text may be cut there.
-SAFE_CUT = regex.compile(r"(?<=\S)(?= \S)")
+#: Where text may be cut, because no pre-token crosses it: in front of a space between two words, and after the last
+#: letter of a run, which also serves writing without spaces.
+SAFE_CUT = regex.compile(r"(?<=\S)(?= \S)|(?<=\p{L})(?=\P{L})")
 #: Characters of text read at a time, tokens decoded at a time, and words whose tokens are remembered.
 PIECE, STEP, REMEMBERED = 1 << 16, 1 << 14, 200_000
 
@@ -65,6 +66,11 @@ class Transducer(dict):
     def __init__(self, model: str):
         super().__init__()
         spec = json.loads(model)
+        cut, merging = spec.get("pre_tokenizer") or {}, spec["model"]
+        if (spec.get("normalizer") or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space")
+                or not cut.get("use_regex", True) or merging.get("type", "BPE") != "BPE" or merging.get("dropout")
+                or merging.get("ignore_merges")):
+            raise ValueError("not a plain byte-level BPE: its normalizer, pre-tokenizer or merging is not supported")
         of = _byte_characters()
         as_bytes = {t: bytes(of[c] for c in t) for t in spec["model"]["vocab"]}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
