@@ -16,27 +16,29 @@ from tidemark.llm.common import slices
 _NO_ID = -2**63
 
 
-def first_ids(rows: DataFrame, order: str, parts: int) -> np.ndarray:
-    """The smallest id of each of ``parts`` or fewer ranges of about equally many rows, ascending.
+def first_ids(rows: DataFrame, order: str) -> np.ndarray:
+    """The smallest id of each of several ranges of about equally many rows, ascending.
 
-    One number per range comes to the driver, as when Spark sorts a table.
+    There are at most as many ranges as shuffle partitions. One number per range comes to the driver, as when Spark
+    sorts a table.
     """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = rows.select(F.coalesce(order, F.lit(_NO_ID)).cast("long").alias("id"))
     ranges = ids.repartitionByRange(parts, "id").withColumn("part", F.spark_partition_id())
     return np.array(sorted(r.first for r in ranges.groupBy("part").agg(F.min("id").alias("first")).collect()), np.int64)
 
 
-def with_next(rows: DataFrame, order: str, *values: str) -> DataFrame:
+def with_next(rows: DataFrame, order: str, *values: str, firsts: np.ndarray | None = None) -> DataFrame:
     """``order`` and ``values`` of each row, and as ``next_<value>`` those of the row with the next id.
 
     The first row follows the last, so a single row follows itself. Rows without an id come first; rows that share one
     are ordered by their values. Ids are integers, and unique but for a few: rows of one id meet in one task.
 
     Rows are dealt into ranges of ids. The first of a range also goes, as a guest, to the end of the range before, so
-    neighbours always meet and every value is moved once.
+    neighbours always meet and every value is moved once. Where ``values`` are costly to compute, pass as ``firsts`` the
+    ``first_ids`` of the same rows without them.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = first_ids(rows, order, parts)
+    firsts = first_ids(rows, order) if firsts is None else firsts
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def places(ids: pa.Array) -> pa.Array:
