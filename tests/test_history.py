@@ -1,7 +1,9 @@
 """History queries checked against separate runs of the queries they summarise."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.functions.params import last_as_of, year_start
 from tidemark.plans import index, runs
 from tests.compare import spark_rows
 
@@ -20,6 +22,12 @@ def test_rolling_index_equals_separate_fits(spark, small_root):
                 assert (g[c] != g[c] and w[c] != w[c]) or g[c] == pytest.approx(w[c], abs=1e-6), (day, c)
 
 
+def test_a_date_leaves_the_year_after_its_last_day(spark):
+    dates = spark.range(1500).select(F.date_add(F.lit("2023-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    last = last_as_of(F.col("date"))
+    assert dates.where((year_start(last) <= F.col("date")) & (year_start(F.date_add(last, 1)) > F.col("date"))).count() == 1500
+
+
 def test_restatement_report_matches_pairwise_diffs(spark, root):
     job = spark_rows(runs.index_job(spark, root))
     meta = spark_rows(spark.read.parquet(f"{root}/fetch_runs.parquet").where("job = 'index'"))

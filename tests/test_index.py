@@ -3,9 +3,11 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import pca_fold
 from tidemark.operators import stats as S
 from tidemark.plans import index, panel
 from tests import pca_brute_force as R
@@ -49,6 +51,32 @@ def test_keyed_run_equals_separate_runs(spark):
             assert a[(r["date"], p)] == pytest.approx(r["score"], abs=1e-9)
 
 
+def test_panels_are_scored_as_they_stream_by():
+    """Made-up panels, longer and shorter than a batch: no task holds more than a batch and one panel."""
+    rng, lengths, read, given = np.random.default_rng(3), [70, 1, 33, 250, 2, 90] * 20, 0, 0
+    panels = [rng.normal(size=(n, 3)) for n in lengths]
+    rows = pa.table({"panel_id": np.repeat(np.arange(len(lengths)), lengths), **dict(zip("abc", np.vstack(panels).T)),
+                     "_row": np.concatenate([np.arange(n) + 1 for n in lengths])})
+
+    def batches():
+        nonlocal read
+        for b in rows.to_batches(100):
+            assert read - given <= 100 + max(lengths)
+            read += b.num_rows
+            yield b
+
+    found = []
+    for out in pca_fold.score_sorted(batches(), ["a", "b", "c"], 30, 2):
+        given += out.num_rows
+        found.append(out)
+    found = pa.Table.from_batches(found).to_pandas()
+    assert list(found["panel_id"]) == rows["panel_id"].to_pylist()
+    for i, x in enumerate(panels):
+        mine = found.loc[found["panel_id"] == i, ["score", "pc1", "pc2"]].to_numpy()
+        score, pcs, _, ratio = R.composite(x, 2, 30)
+        assert np.isnan(mine).all() if ratio is None else np.allclose(mine, np.column_stack([score, pcs]), atol=1e-6), i
+
+
 def test_degenerate_panels_get_null_scores(spark):
     rows = [(1, dt.date(2024, 1, 1), 1.0, 2.0), (2, dt.date(2024, 1, 1), 1.0, 1.0), (2, dt.date(2024, 1, 2), 1.0, 1.0),
             (3, dt.date(2024, 1, 1), float("inf"), 1.0), (3, dt.date(2024, 1, 2), 2.0, 3.0)]
