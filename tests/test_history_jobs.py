@@ -1,11 +1,13 @@
 """Scores as they were really shown, and snapshot versions rebuilt from their changes."""
 
+import datetime as dt
 import os
 import random
 import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import vintages as V
 from tidemark.plans import index, jobs, runs
 from tidemark.sinks.version_history import read_versions, steps, store_versions
 from tests.compare import assert_same, spark_rows
@@ -23,6 +25,22 @@ def test_realtime_scores_equal_runs_on_what_had_arrived(spark, scratch, root):
         assert_same(index.latest_score(spark, then, as_of=day), mine)
 
 
+def test_a_row_is_kept_once_per_version_however_long_it_was_known(spark):
+    """Made-up arrivals: a value taken back and given again, and a series that is no column."""
+    day = lambda n: dt.date(2026, 1, n)
+    values = [("A", 5, 5, 1.0), ("B", 5, 7, 3.0), ("A", 5, 8, None), ("B", 5, 9, None), ("A", 5, 20, 1.0), ("B", 5, 20, 3.0),
+              ("X", 6, 10, 4.0), ("X", 6, 12, None), ("A", 6, 13, None)]
+    values = spark.createDataFrame([(1, s, day(d), day(since), v) for s, d, since, v in values],
+                                   "panel_id long, series_id string, date date, since date, value double")
+    rows = V.rows_by_arrival(values, ["A", "B"])
+    assert {(r.date.day, r.since.day, r.until and r.until.day, r.a, r.b) for r in rows.collect()} == {
+        (5, 5, 7, 1.0, None), (5, 7, 8, 1.0, 3.0), (5, 8, 9, None, 3.0), (5, 20, None, 1.0, 3.0), (6, 10, 12, None, None)}
+    known = rows.select("panel_id", "date", "a", "b", F.col("since").alias("first"),
+                        F.coalesce(F.date_sub("until", 1), F.lit(day(22))).alias("last"))
+    assert {(r.as_of.day, r.like.day) for r in V.days_alike(known, ["a", "b"]).collect()} == {
+        (5, 5), (6, 5), (7, 7), (8, 8), (10, 10), (11, 10), (20, 7), (21, 7), (22, 7)}
+
+
 def _versions(spark, n):
     """Made-up snapshot versions: dates move on, values are revised, some repeat, and some are no numbers."""
     rng, points, rows = random.Random(9), [(f"d{i}", float(i)) for i in range(30)], []
